@@ -16,6 +16,7 @@ MODULES = [
     "flowlens.queries.countries",
     "flowlens.queries.modelling",
     "flowlens.queries.ingest",
+    "flowlens.queries.jobs",
 ]
 
 
