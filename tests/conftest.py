@@ -57,6 +57,20 @@ def duck(sf001):
     return con
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd_dir}/{t}.parquet')")
+    return con
+
+
 def normalize(value, digits: int = 9):
     if isinstance(value, float):
         if math.isnan(value):
