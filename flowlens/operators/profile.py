@@ -90,43 +90,23 @@ def column_sizes(df: DataFrame) -> DataFrame:
     return _long_table(wide, entries)
 
 
-def _moment_aggs(df: DataFrame, c: str, i: int) -> list[Column]:
-    v = nan_to_null(df, c).cast("double")
-    return [
-        F.count(v).alias(f"_n{i}"),
-        F.avg(v).alias(f"_mean{i}"),
-        F.var_samp(v).alias(f"_var{i}"),
-        F.skewness(v).alias(f"_g1{i}"),
-        F.kurtosis(v).alias(f"_g2{i}"),
-        F.min(v).alias(f"_min{i}"),
-        F.max(v).alias(f"_max{i}"),
-    ]
+def _column_keys(spark, cols: Sequence[str]) -> DataFrame:
+    """One row ``(k, column_name)`` per column: a fixed-size broadcast side
+    that keeps every column in the output even when it has no values."""
+    return F.broadcast(spark.createDataFrame(list(enumerate(cols)), "k int, column_name string"))
 
 
-def _moment_entry(c: str, i: int) -> Column:
-    n = F.col(f"_n{i}").cast("double")
-    var = F.col(f"_var{i}")
-    constant = F.col(f"_min{i}") == F.col(f"_max{i}")
-    # Spark's skewness and kurtosis are the population forms g1, g2;
-    # the sample forms correct them for bias.
-    g1, g2 = F.col(f"_g1{i}"), F.col(f"_g2{i}")
-    skew = F.when(n < 3, F.lit(None)).when(constant, F.lit(0.0)).otherwise(
-        g1 * F.sqrt(n * (n - 1)) / (n - 2)
-    )
-    kurt = F.when(n < 4, F.lit(None)).when(constant, F.lit(0.0)).otherwise(
-        ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3))
-    )
-    return F.struct(
-        F.lit(c).alias("column_name"),
-        F.col(f"_n{i}").alias("n"),
-        F.when(n > 0, F.col(f"_mean{i}")).alias("mean"),
-        F.when(n >= 2, F.sqrt(var)).cast("double").alias("stddev"),
-        F.col(f"_min{i}").alias("min"),
-        F.col(f"_max{i}").alias("max"),
-        F.when(n >= 2, F.when(constant, F.lit(0.0)).otherwise(var)).cast("double").alias("variance"),
-        skew.cast("double").alias("skewness"),
-        kurt.cast("double").alias("kurtosis"),
+def _long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(k, v)`` per row and column, NaN as NULL.
+
+    Statistics are grouped by ``k`` over this long table instead of being
+    computed in one very wide aggregate: a handful of aggregation buffers
+    per key stays within whole-stage code generation, and the partial
+    aggregate still leaves only one row per column per task."""
+    pairs = F.array(
+        *[F.struct(F.lit(i).alias("k"), nan_to_null(df, c).cast("double").alias("v")) for i, c in enumerate(cols)]
     )
+    return df.select(F.inline(pairs))
 
 
 def column_moments(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -137,57 +117,76 @@ def column_moments(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
     skewness n < 3, kurtosis n < 4); a constant column has them all 0.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
-    aggs = [a for i, c in enumerate(cols) for a in _moment_aggs(df, c, i)]
-    wide = df.agg(*aggs)
-    return _long_table(wide, [_moment_entry(c, i) for i, c in enumerate(cols)])
+    stats = _long(df, cols).groupBy("k").agg(
+        F.count("v").alias("n"),
+        F.avg("v").alias("_mean"),
+        F.var_samp("v").alias("_var"),
+        F.skewness("v").alias("_g1"),
+        F.kurtosis("v").alias("_g2"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
+    joined = _column_keys(df.sparkSession, cols).join(stats, "k", "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("double")
+    constant = F.col("min") == F.col("max")
+    # Spark's skewness and kurtosis are the population forms g1, g2;
+    # the sample forms correct them for bias.
+    skew = F.when(n < 3, F.lit(None)).when(constant, F.lit(0.0)).otherwise(
+        F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2)
+    )
+    kurt = F.when(n < 4, F.lit(None)).when(constant, F.lit(0.0)).otherwise(
+        ((n + 1) * F.col("_g2") + 6) * (n - 1) / ((n - 2) * (n - 3))
+    )
+    return joined.select(
+        "column_name",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.when(n > 0, F.col("_mean")).alias("mean"),
+        F.when(n >= 2, F.sqrt(F.col("_var"))).cast("double").alias("stddev"),
+        F.col("min"),
+        F.col("max"),
+        F.when(n >= 2, F.when(constant, F.lit(0.0)).otherwise(F.col("_var"))).cast("double").alias("variance"),
+        skew.cast("double").alias("skewness"),
+        kurt.cast("double").alias("kurtosis"),
+    ).orderBy("k")
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample stddev, min and max of numeric columns; count,
     least and greatest value (code-point order) of string columns."""
     cols = list(cols) if cols is not None else df.columns
-    aggs, entries = [], []
+    numeric = [c for c in cols if isinstance(df.schema[c].dataType, T.NumericType)]
+    text = [c for c in cols if c not in numeric]
     null_d, null_s = F.lit(None).cast("double"), F.lit(None).cast("string")
-    for i, c in enumerate(cols):
-        dtype = df.schema[c].dataType
-        if isinstance(dtype, T.NumericType):
-            v = nan_to_null(df, c).cast("double")
-            aggs += [
-                F.count(v).alias(f"_n{i}"),
-                F.avg(v).alias(f"_mean{i}"),
-                F.stddev_samp(v).alias(f"_sd{i}"),
-                F.min(v).alias(f"_min{i}"),
-                F.max(v).alias(f"_max{i}"),
-            ]
-            n = F.col(f"_n{i}")
-            entries.append(
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    n.alias("n"),
-                    F.col(f"_mean{i}").alias("mean"),
-                    F.when(n >= 2, F.col(f"_sd{i}")).alias("stddev"),
-                    F.col(f"_min{i}").alias("min_num"),
-                    F.col(f"_max{i}").alias("max_num"),
-                    null_s.alias("min_text"),
-                    null_s.alias("max_text"),
-                )
-            )
-        else:
-            v = qcol(c).cast("string")
-            aggs += [F.count(v).alias(f"_n{i}"), F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}")]
-            entries.append(
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"_n{i}").alias("n"),
-                    null_d.alias("mean"),
-                    null_d.alias("stddev"),
-                    null_d.alias("min_num"),
-                    null_d.alias("max_num"),
-                    F.col(f"_min{i}").alias("min_text"),
-                    F.col(f"_max{i}").alias("max_text"),
-                )
+    moments = column_moments(df, numeric).select(
+        "column_name",
+        "n",
+        "mean",
+        "stddev",
+        F.col("min").alias("min_num"),
+        F.col("max").alias("max_num"),
+        null_s.alias("min_text"),
+        null_s.alias("max_text"),
+    )
+    aggs, entries = [], []
+    for i, c in enumerate(text):
+        v = qcol(c).cast("string")
+        aggs += [F.count(v).alias(f"_n{i}"), F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}")]
+        entries.append(
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"_n{i}").alias("n"),
+                null_d.alias("mean"),
+                null_d.alias("stddev"),
+                null_d.alias("min_num"),
+                null_d.alias("max_num"),
+                F.col(f"_min{i}").alias("min_text"),
+                F.col(f"_max{i}").alias("max_text"),
             )
-    return _long_table(df.agg(*aggs), entries)
+        )
+    if not entries:
+        return moments
+    strings = _long_table(df.agg(*aggs), entries)
+    return moments.unionByName(strings)
 
 
 def value_counts(df: DataFrame, col: str, name: str = "n", rank: str | None = "rank") -> DataFrame:
@@ -203,36 +202,35 @@ def value_counts(df: DataFrame, col: str, name: str = "n", rank: str | None = "r
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``cols``, diagonal included, on
     pairwise-complete rows. NULL with fewer than two such rows or when either
-    column is constant on them. One aggregation computes every pair."""
+    column is constant on them.
+
+    Each row is unpivoted into one ``(pair, x, y)`` entry per unordered pair
+    and the centred sums are aggregated per pair; the mirror half is filled
+    from the same numbers, so the matrix is exactly symmetric."""
     cols = list(cols)
     vals = {c: nan_to_null(df, c).cast("double") for c in cols}
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            aggs += [
-                F.regr_count(vals[b], vals[a]).alias(f"_n{i}_{j}"),
-                F.regr_sxy(vals[b], vals[a]).alias(f"_sxy{i}_{j}"),
-                F.regr_sxx(vals[b], vals[a]).alias(f"_sxx{i}_{j}"),
-                F.regr_syy(vals[b], vals[a]).alias(f"_syy{i}_{j}"),
-            ]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            p, q = (i, j) if i <= j else (j, i)
-            n, sxy = F.col(f"_n{p}_{q}"), F.col(f"_sxy{p}_{q}")
-            sxx, syy = F.col(f"_sxx{p}_{q}"), F.col(f"_syy{p}_{q}")
-            ok = (n >= 2) & (sxx > 0) & (syy > 0)
-            r = F.lit(1.0) if i == j else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy)))
-            entries.append(
-                F.struct(
-                    F.lit(a).alias("col_a"),
-                    F.lit(b).alias("col_b"),
-                    F.when(ok, r).cast("double").alias("corr"),
-                )
-            )
-    return _long_table(wide, entries)
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    entries = F.array(
+        *[F.struct(F.lit(p).alias("p"), vals[cols[i]].alias("x"), vals[cols[j]].alias("y")) for p, (i, j) in enumerate(pairs)]
+    )
+    sums = df.select(F.inline(entries)).groupBy("p").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    ordered = [(p, i, j) for p, (i, j) in enumerate(pairs)] + [(p, j, i) for p, (i, j) in enumerate(pairs) if i != j]
+    # Fixed size: one row per ordered pair of the given columns.
+    keys = F.broadcast(
+        df.sparkSession.createDataFrame(
+            [(p, cols[a], cols[b], a == b) for p, a, b in ordered], "p int, col_a string, col_b string, diag boolean"
+        )
+    )
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    return keys.join(sums, "p", "left").select(
+        "col_a", "col_b", F.when(ok, F.when(F.col("diag"), F.lit(1.0)).otherwise(r)).cast("double").alias("corr")
+    )
 
 
 def box_stats(df: DataFrame, col: str, k: float = 1.5, exact: bool = True, accuracy: int = 10000) -> DataFrame:

@@ -6,17 +6,15 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from flowlens.functions.columns import any_missing
 from flowlens.operators import metrics as M
 from flowlens.operators import model as ML
 from flowlens.operators.split import shuffle_index as hash_shuffle_index
 from flowlens.operators.split import split_sizes as compute_split_sizes
 from flowlens.plans import training_job as TJ
-from flowlens.queries.common import CLEAN_SQL, LABEL_SQL, RECORD_LIST, clean_records, labelled_records
+from flowlens.queries.common import CLEAN_SQL, LABEL_SQL, clean_records, labelled_records
 from flowlens.schema import FEATURE_COLUMNS, RECORD_COLUMNS
-from flowlens.session import run_dir
+from flowlens.session import checkpointed, run_dir
 from flowlens.sources.parquet_store import write_parquet
 from flowlens.sources.tables import read_requests
 
@@ -191,7 +189,8 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{out}/model"
     model.write().overwrite().save(path)
     loaded = PipelineModel.load(path)
-    keyed = test.withColumn("_row", F.monotonically_increasing_id())
+    # Stored once so both models score the very same rows under the same keys.
+    keyed = checkpointed(test.withColumn("_row", F.monotonically_increasing_id()))
     fitted = ML.predict(model, keyed).select("_row", *RECORD_COLUMNS, "label", F.col("probability").alias("probability_fitted"))
     again = ML.predict(loaded, keyed).select("_row", F.col("probability").alias("probability_loaded"))
     return fitted.join(again, "_row").drop("_row")
@@ -220,5 +219,3 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = TJ.training_job(clean_records(spark, data_dir), run_dir(spark, "training_job"))
     return run.metrics
 
-
-__all__ = ["RECORD_LIST", "T", "any_missing"]

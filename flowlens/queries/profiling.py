@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.functions.columns import numeric_columns, type_name
 from flowlens.operators import profile as P
-from flowlens.queries.common import CLEAN_SQL, RECORD_LIST, clean_records, raw_records
-from flowlens.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from flowlens.queries.common import CLEAN_SQL, clean_records, raw_records
+from flowlens.schema import RECORD_SCHEMA
 
 _NUMERIC = (
     "id", "year", "gdp_origin", "gdp_destination", "unemployment_origin",
@@ -220,9 +219,3 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five clean records (any five), all if fewer."""
     return clean_records(spark, data_dir).limit(5)
 
-
-__all__ = [
-    "RECORD_COLUMNS",
-    "RECORD_LIST",
-    "F",
-]

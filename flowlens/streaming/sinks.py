@@ -78,11 +78,6 @@ def start_files(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     )
 
 
-def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame:
-    reader = spark.read
-    return reader.parquet(table)
-
-
 def latest_by_key(batches: DataFrame, keys: Sequence[str], batch_col: str = "batch") -> DataFrame:
     """Each key's row from its most recent micro-batch."""
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(batch_col).desc())
