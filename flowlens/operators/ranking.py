@@ -25,14 +25,15 @@ from flowlens.functions.columns import qcol
 from flowlens.session import checkpointed
 
 MAX_BUCKET_BITS = 20
-ROWS_PER_BUCKET = 1 << 16
+ROWS_PER_BUCKET = 1 << 13
 
 
 def ordered_index(df: DataFrame, order: Sequence[Column], name: str = "row_index") -> DataFrame:
     """Add ``name`` = 1..n following ``order``, which must be a total order.
 
-    The sorted rows are checkpointed to the shared checkpoint folder so the
-    per-partition counts and the final numbering see the same partitions.
+    Each sorted row is stored with its partition id and its position in the
+    partition (a table in the shared checkpoint folder), so the counts and
+    the numbering read the same fixed values.
     """
     sorted_rows = checkpointed(
         df.orderBy(*order).select(

@@ -41,10 +41,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def checkpointed(df):
-    """``df.checkpoint(eager=True)`` into the shared checkpoint folder.
+    """Store ``df`` as a Parquet table in the shared checkpoint folder and
+    return it read back.
 
-    Cuts the lineage and stores the rows where every executor can read
-    them, so later jobs reuse one computation even after executor loss.
+    This cuts the lineage like ``checkpoint()`` but computes the rows only
+    once (a checkpoint of an unpersisted plan runs it twice), stores them
+    compressed and columnar, and later reads prune columns and push filters
+    into the scan. Every executor can read the table after any failure.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/flowlens/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
