@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.columns import qcol
 from flowlens.functions.text import normalized_name
+from flowlens.session import checkpointed
 
 
 def spellings(df: DataFrame, cols: tuple[str, ...] = ("origin", "destination")) -> DataFrame:
@@ -88,7 +89,8 @@ def map_corridors(
         .where(F.col("spelling").isNotNull())
         .distinct()
     )
-    mapped = map_spellings(names, "spelling", lookup)
+    # One small table (one row per distinct spelling) serves both roles.
+    mapped = checkpointed(map_spellings(names, "spelling", lookup))
     o = mapped.select(
         F.col("spelling").alias("_o"),
         F.col("country_code").alias("origin_code"),

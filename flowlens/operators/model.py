@@ -169,3 +169,13 @@ def one_hot_array(indexer_model, df: DataFrame, col: str = CATEGORY_COLUMN, outp
 
 def probability_column(df: DataFrame) -> DataFrame:
     return df.withColumn("probability", vector_to_array(qcol("probability"))[1])
+
+
+def save_model(model: PipelineModel, path: str) -> None:
+    """Store the fitted pipeline at ``path``, replacing an earlier one."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    """Load a stored pipeline; raises if nothing is stored at ``path``."""
+    return PipelineModel.load(path)

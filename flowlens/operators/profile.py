@@ -32,6 +32,14 @@ def table_shape(df: DataFrame, min_rows: int = 10) -> DataFrame:
     )
 
 
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows: any ``n`` rows, or the first in ``order_by``
+    (a per-partition top-n followed by a merge of at most ``n`` rows each)."""
+    if order_by:
+        return df.orderBy(*[qcol(c) for c in order_by]).limit(n)
+    return df.limit(n)
+
+
 def column_profile(df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """Position, name, type, declared nullability and non-missing count of
     every column. ``schema`` supplies the declared nullability."""

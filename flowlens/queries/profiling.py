@@ -217,5 +217,5 @@ FROM b GROUP BY reason, x_bin, y_bin
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five clean records (any five), all if fewer."""
-    return clean_records(spark, data_dir).limit(5)
+    return P.preview(clean_records(spark, data_dir), 5)
 
