@@ -11,7 +11,7 @@ from flowlens.sources.tables import read_raw_records, record_view
 
 RECORD_LIST = ", ".join(RECORD_COLUMNS)
 
-# SQL for the clean table, used inside the reference SQL of many queries.
+# SQL for the clean table, used inside the expected-result SQL of many queries.
 CLEAN_SQL = f"SELECT DISTINCT {RECORD_LIST} FROM migration_records"
 
 # SQL for the success label over a table aliased as t.

@@ -198,16 +198,16 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Features of the classifier as first written: the four double-typed numeric
 # columns, label inputs included, with the one-hot slots scaled too.
-REFERENCE_FEATURES = ("unemployment_origin", "unemployment_destination", "education_origin", "education_destination")
+ORIGINAL_FEATURES = ("unemployment_origin", "unemployment_destination", "education_origin", "education_destination")
 
 
-def reference_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def original_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate with the original feature vector; flags leakage
     when AUC or accuracy is perfect."""
-    out = run_dir(spark, "reference-features")
+    out = run_dir(spark, "original-features")
     labelled = write_parquet(labelled_records(spark, data_dir), f"{out}/labelled")
-    train, test, sizes, _ = TJ.split_model_input(labelled, out, REFERENCE_FEATURES)
-    model = ML.fit(train, ML.classifier(REFERENCE_FEATURES, "reason", "label", scale_one_hot=True))
+    train, test, sizes, _ = TJ.split_model_input(labelled, out, ORIGINAL_FEATURES)
+    model = ML.fit(train, ML.classifier(ORIGINAL_FEATURES, "reason", "label", scale_one_hot=True))
     ev = M.evaluation_row(ML.predict(model, test))
     leak = (ev["auc"] == 1.0) or (ev["accuracy"] == 1.0)
     schema = "n_test bigint, auc double, accuracy double, leakage_suspected boolean"

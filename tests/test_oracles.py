@@ -1,4 +1,4 @@
-"""Every query that has reference SQL must return the SQL's rows."""
+"""Every query whose result is stated in SQL must return the SQL's rows."""
 
 from __future__ import annotations
 
@@ -37,12 +37,12 @@ def _pairs():
 
 
 @pytest.mark.parametrize("query, sql", _pairs())
-def test_query_matches_reference_sql(spark, duck, sf001, query, sql):
+def test_query_matches_its_sql(spark, duck, sf001, query, sql):
     assert_same_rows(query(spark, sf001), duck.sql(sql))
 
 
 @pytest.mark.parametrize("query, sql", _pairs())
-def test_query_matches_reference_sql_on_odd_rows(spark, duck_odd, odd_dir, query, sql):
+def test_query_matches_its_sql_on_odd_rows(spark, duck_odd, odd_dir, query, sql):
     """The same comparison on a copy of the tables with extra nulls,
     repeated rows and repeated keys."""
     assert_same_rows(query(spark, odd_dir), duck_odd.sql(sql))
