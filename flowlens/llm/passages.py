@@ -25,7 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.llm.layout import part_count, without
-from flowlens.llm.words import Texts, Words, covered, member, range_hashes, split_words, window_fits, window_hashes
+from flowlens.llm.words import (
+    Texts,
+    Words,
+    covered,
+    member,
+    range_hashes,
+    repeated,
+    split_words,
+    window_fits,
+    window_hashes,
+)
 
 PART = "__part"
 RESULTS = ("n_words", "n_removed")
@@ -41,12 +51,6 @@ def difference_cover(period: int) -> list[int]:
     return [0]
 
 
-def repeated(keys: np.ndarray) -> np.ndarray:
-    """The keys that occur twice or more, in order."""
-    ordered = np.sort(keys)
-    return np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-
-
 def messages(part: int, bucket: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row per bucket that has entries, holding its entries as bytes."""
     order = np.argsort(bucket, kind="stable")

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.llm.chat import repair_conversations
 from flowlens.llm.contamination import find_contamination
 from flowlens.llm.language import identify_languages, train_language_models
+from flowlens.llm.licenses import find_licenses
 from flowlens.llm.near_duplicates import near_duplicates
 from flowlens.llm.packing import pack_documents
 from flowlens.llm.passages import remove_repeats
+from flowlens.llm.quality import judge_quality
+from flowlens.llm.repeated_bytes import remove_repeated_bytes
 from flowlens.llm.shards import shard_documents
 from flowlens.session import run_dir
 from flowlens.sources.tables import read_table
@@ -74,3 +78,25 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their five-word shingles or more."""
     found = near_duplicates(documents(spark, data_dir), shingle=5, percent=85)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    return judge_quality(docs).drop("text", "lang", "source")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in documents, one row per document and licence."""
+    return find_licenses(documents(spark, data_dir))
+
+
+def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with its roles in legal order, as text to train on."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def removed_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 50-byte strings of earlier documents."""
+    found = remove_repeated_bytes(documents(spark, data_dir), length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

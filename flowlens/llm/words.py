@@ -7,11 +7,13 @@ word. Hashes are polynomials modulo 2**64 over random byte codes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 18
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -92,6 +94,18 @@ class Texts(NamedTuple):
         return Texts(np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0])
 
 
+def slices(batch: pa.RecordBatch, column: int, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that a column's texts take ``most`` bytes, or are one long text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes, dtype=np.int64)
+    first = 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 class Words(NamedTuple):
     """Byte ranges of all words, and per text the index of its first word."""
 
@@ -125,9 +139,17 @@ def split_words(texts: Texts, separators: np.ndarray = WHITE_SPACE) -> Words:
 
 
 def window_hashes(values: np.ndarray, width: int, stream: int = 3) -> np.ndarray:
-    """The hash of every ``width`` consecutive values, by first value."""
-    start = np.arange(max(0, len(values) - width + 1))
-    return range_hashes(values, start, start + width, stream)
+    """The hash of every ``width`` consecutive values or bytes, by first value."""
+    out = np.empty(max(0, len(values) - width + 1), np.uint64)
+    for low in range(0, len(out), BLOCK):
+        part = values[low : low + BLOCK + width - 1]
+        if part.dtype == np.uint8:
+            part = BYTE_CODES[part]
+        power, inverse = _powers(2 * BLOCK, stream)
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * power[: len(part)], out=total[1:])
+        out[low : low + BLOCK] = (total[width:] - total[:-width]) * inverse[: len(part) - width + 1]
+    return mix(out)
 
 
 def window_fits(words: Words, width: int) -> np.ndarray:
@@ -149,3 +171,9 @@ def member(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
         return np.zeros(len(values), bool)
     at = np.searchsorted(ordered, values)
     return ordered[np.minimum(at, len(ordered) - 1)] == values
+
+
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """The keys that occur twice or more, in order."""
+    ordered = np.sort(keys)
+    return np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
