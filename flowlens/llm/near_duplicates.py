@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.components import components
 from flowlens.llm.layout import without
-from flowlens.llm.words import LOWER_ASCII, Texts, range_hashes, seeds, split_words
+from flowlens.llm.words import LOWER_ASCII, Texts, range_hashes, seeds, slices, split_words
 from flowlens.session import checkpointed
 
 TOKENS = 64
+# Below the roots: more children than one over the similarity, so that pairs survive.
+FURTHER_BRANCHES = 2
 RESULTS = ("n_shingles", "component_id", "kept")
 
 
@@ -53,7 +55,7 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
 
 def describe_sets(length: int):
     def describe(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             sets = shingle_sets(batch.column(1), length)
             tokens = [minwise_tokens(s).view(np.int32) if len(s) else None for s in sets]
             keys = [int(np.bitwise_xor.reduce(s * seeds(1, 7)[0] ^ (s >> np.uint64(29)))) if len(s) else 0 for s in sets]
@@ -71,48 +73,47 @@ def describe_sets(length: int):
 
 
 def hand_on(members: DataFrame, branches: int) -> DataFrame:
-    """Send each (node, id, tokens) row to ``branches`` children of its node."""
+    """Send each (node, n, id, tokens) row to ``branches`` children of its node.
+
+    A child's rows name the size of the node ``above``.
+    """
     at = F.expr(f"cast(pmod(pmod(node, {TOKENS}) * {branches} + branch, {TOKENS}) as int)")
     return (
         members.withColumn("branch", F.explode(F.sequence(F.lit(0), F.lit(branches - 1))))
         .withColumn("at", at)
-        .select(F.xxhash64("node", "at", F.get("tokens", F.col("at"))).alias("node"), "id", "tokens")
+        .select(F.xxhash64("node", "at", F.get("tokens", F.col("at"))).alias("node"), "id", F.col("n").alias("above"))
     )
 
 
 def small_nodes(sets: DataFrame, node_size: int, trees: int, branches: int, depth: int) -> DataFrame:
     """(node, id) rows of the nodes to compare: two to ``node_size`` documents each.
 
-    Nodes that are still larger after ``depth`` choices hold documents that
-    are nearly all alike. Their documents are dealt to several nodes, and
-    some of them, the pivots, go to every one, so that what is alike stays
-    connected.
+    Larger nodes choose again. Where a choice hardly divides a node, or after
+    ``depth`` choices, its documents are nearly all alike. They are dealt to
+    several nodes, and some of them, the pivots, go to every one, so that
+    what is alike stays connected.
     """
     roots = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(trees - 1).cast("long")))
-    members = sets.select("id", "tokens", roots.alias("node"))
+    members = sets.select("id", "tokens", F.lit(None).cast("long").alias("n"), roots.alias("node"))
     found = []
     for level in range(depth):
-        children = checkpointed(hand_on(members, branches).select("node", "id"))
+        children = checkpointed(hand_on(members, FURTHER_BRANCHES if level else branches))
         sizes = checkpointed(
             children.groupBy("node")
-            .agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(id))").alias("who"))
+            .agg(F.count("*").alias("n"), F.max("above").alias("above"), F.expr("bit_xor(xxhash64(id))").alias("who"))
             .where("n > 1")
+            .groupBy("n", "who")  # nodes with the same documents need one comparison
+            .agg(F.min("node").alias("node"), F.max("above").alias("above"))
         )
-        # Nodes with the same documents need one comparison.
-        chosen = sizes.where(F.col("n") <= node_size).groupBy("n", "who").agg(F.min("node").alias("node"))
-        found.append(children.join(chosen.select("node"), "node"))
-        large = sizes.where(F.col("n") > node_size)
-        if large.isEmpty():
+        rows = children.select("node", "id")
+        small = F.col("n") <= node_size
+        alike = F.lit(True) if level == depth - 1 else F.coalesce(F.col("n") * 2 > F.col("above"), F.lit(False))
+        found.append(rows.join(sizes.where(small).select("node"), "node"))
+        if sizes.where(~small).isEmpty():
             break
-        large = large.groupBy("n", "who").agg(F.min("node").alias("node"))
-        members = children.join(large, "node").join(sets.select("id", "tokens"), "id")
-    else:
-        groups = F.ceil(F.col("n") * 2 / node_size)
-        pivot = F.pmod(F.xxhash64("node", "id"), F.col("n")) < node_size // 4
-        own = F.pmod(F.xxhash64("id", "node"), groups)
-        target = F.when(pivot, F.sequence(F.lit(0).cast("long"), groups - 1)).otherwise(F.array(own))
-        found.append(
-            members.withColumn("group", F.explode(target)).select(F.xxhash64("node", "group").alias("node"), "id")
+        found.append(deal_out(rows.join(sizes.where(~small & alike).select("node", "n"), "node"), node_size))
+        members = rows.join(sizes.where(~small & ~alike).select("node", "n"), "node").join(
+            sets.select("id", "tokens"), "id"
         )
     out = found[0]
     for more in found[1:]:
@@ -120,6 +121,15 @@ def small_nodes(sets: DataFrame, node_size: int, trees: int, branches: int, dept
     return out
 
 
+def deal_out(crowd: DataFrame, node_size: int) -> DataFrame:
+    """Deal the (node, n, id) rows of crowded nodes to nodes with common pivots."""
+    groups = F.ceil(F.col("n") * 2 / node_size)
+    pivot = F.pmod(F.xxhash64("node", "id"), F.col("n")) < node_size // 4
+    own = F.pmod(F.xxhash64("id", "node"), groups)
+    target = F.when(pivot, F.sequence(F.lit(0).cast("long"), groups - 1)).otherwise(F.array(own))
+    return crowd.withColumn("group", F.explode(target)).select(F.xxhash64("node", "group").alias("node"), "id")
+
+
 def node_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets which similar pairs connect.
 
