@@ -132,7 +132,8 @@ def robust_estimates(points: DataFrame, share: float, steps: int) -> DataFrame:
     ]
     for _ in range(steps):
         measured = points.join(now, "group").select("group", "x", squared_distance().alias("d"))
-        cuts = measured.groupBy("group").agg(F.percentile_approx("d", share, 1000).alias("cut"))
+        # Stored, so that Spark knows its size and need not shuffle large groups.
+        cuts = checkpointed(measured.groupBy("group").agg(F.percentile_approx("d", share, 1000).alias("cut")))
         nearest = measured.join(cuts, "group").where("d <= cut")
         new = estimates(
             nearest.groupBy("group").agg(F.array(*means).alias("centre"), F.array(*pairs).alias("covariance"))
@@ -194,8 +195,10 @@ def judge_quality(
     )
     measured = points.join(robust_estimates(points, share, steps), "group").withColumn("d", squared_distance())
     # The nearest documents alone look too much alike; their median sets the scale.
-    scale = measured.groupBy("group").agg(
-        F.greatest(F.percentile_approx("d", 0.5, 1000) / chi_square_quantile(0), F.lit(1.0)).alias("scale")
+    scale = checkpointed(
+        measured.groupBy("group").agg(
+            F.greatest(F.percentile_approx("d", 0.5, 1000) / chi_square_quantile(0), F.lit(1.0)).alias("scale")
+        )
     )
     distance = measured.join(scale, "group").select("id", F.sqrt(F.col("d") / F.col("scale")).alias("distance"))
     limit = chi_square_quantile(deviations) ** 0.5

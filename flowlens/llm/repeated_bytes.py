@@ -3,10 +3,11 @@
 Parts of the corpus exchange questions as in :mod:`flowlens.llm.passages`.
 First they ask for anchors: in every stretch as long as a match, the short
 gram with the smallest hash. Equal stretches have equal anchors at equal
-places. Around an anchor that others have too, a part then sends the bytes of
-all matches that could contain it. Whoever receives the surroundings of one
-anchor sorts their suffixes and sees which matches begin alike, and in which
-document first.
+places. Then they ask about the surroundings of shared anchors, which hold all
+matches that could contain the anchor. Equal surroundings belong to the first
+document that has them. Only where an anchor has different surroundings do
+their first holders send the bytes; whoever receives those of one anchor sorts
+their suffixes and sees which matches begin alike, and in which document first.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from flowlens.llm.suffixes import Suffixes
 from flowlens.llm.words import BLOCK, Texts, covered, member, mix, range_hashes, repeated, window_hashes
 
 RESULTS = ("kept", "n_bytes", "n_removed", "n_spans")
-GRAM = 20
+GRAM = 26
+# Marks of the strings that begin around an anchor: all earlier, or not known yet.
+ALL, UNKNOWN = np.uint32(0xFFFFFFFF), np.uint32(0)
 
 
 def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -122,15 +125,37 @@ def remove_repeated_bytes(
         contexts.keep(member(contexts.keys, received(shared)) | member(contexts.keys, repeated(contexts.keys)))
         owner, begin, end = contexts.bounds()
         names, first = np.unique(contexts.names(begin, end), return_index=True)
+        return messages(
+            key[0].as_py(),
+            mix(contexts.keys[first]) % np.uint64(parts),
+            keys=names,
+            anchors=contexts.keys[first],
+            ids=contexts.docs[id_column].to_numpy()[owner[first]].astype(np.int64),
+        )
+
+    def first_contexts(rows: pa.Table) -> pa.Table:
+        names, anchors, ids = (gather(rows, *c) for c in (("keys", "u8"), ("anchors", "u8"), ("ids", "i8")))
+        order = np.lexsort((ids, names))
+        later = np.zeros(len(names), bool)
+        later[order[1:]] = names[order[1:]] == names[order[:-1]]
+        contested = ~later & member(anchors, repeated(anchors[~later]))
+        return mark(rows, names, np.where(later, ALL, UNKNOWN), later | contested)
+
+    def send_bytes(key: tuple, rows: pa.Table, marked: pa.Table) -> pa.Table:
+        contexts = Contexts(rows, id_column, text_column, length)
+        names, masks = gather(marked, "keys", "u8"), gather(marked, "masks", "u4")
+        owner, begin, end = contexts.bounds()
+        found, first = np.unique(contexts.names(begin, end), return_index=True)
+        wanted = member(found, np.sort(names[masks == UNKNOWN]))
+        found, first = found[wanted], first[wanted]
         at, begin, end = contexts.at[first], begin[first], end[first]
         data = np.concatenate([contexts.texts.data, np.zeros(around, np.uint8)])
-        place = np.arange(around)
-        source = (at - reach)[:, None] + place
+        source = (at - reach)[:, None] + np.arange(around)
         inside = (source >= begin[:, None]) & (source < end[:, None])
         return messages(
             key[0].as_py(),
             mix(contexts.keys[first]) % np.uint64(parts),
-            keys=names,
+            keys=found,
             anchors=contexts.keys[first],
             ids=contexts.docs[id_column].to_numpy()[owner[first]].astype(np.int64),
             edges=np.stack([begin - at + reach, end - at + reach], axis=1).astype(np.uint8),
@@ -138,28 +163,17 @@ def remove_repeated_bytes(
         )
 
     def earlier_strings(rows: pa.Table) -> pa.Table:
-        def gather(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
-
-        names, anchors, ids = gather("keys", np.uint64), gather("anchors", np.uint64), gather("ids", np.int64)
-        edges, text = gather("edges", np.uint8).reshape(-1, 2), gather("around", np.uint8).reshape(-1, around)
-        masks = earlier_starts(names, anchors, ids, edges, text, length)
-        cut = np.cumsum([len(x) // 8 for x in rows["keys"].to_pylist()])[:-1]
-        told = [m > 0 for m in np.split(masks, cut)]
-        return pa.table(
-            {
-                "part": rows["part"],
-                "keys": pa.array([k[t].tobytes() for k, t in zip(np.split(names, cut), told)], pa.binary()),
-                "masks": pa.array([m[t].tobytes() for m, t in zip(np.split(masks, cut), told)], pa.binary()),
-            }
-        )
+        names, anchors, ids = (gather(rows, *c) for c in (("keys", "u8"), ("anchors", "u8"), ("ids", "i8")))
+        edges, text = gather(rows, "edges", "u1").reshape(-1, 2), gather(rows, "around", "u1").reshape(-1, around)
+        masks = earlier_starts(anchors, ids, edges, text, length)
+        return mark(rows, names, masks, masks > 0)
 
     def cut(key: tuple, rows: pa.Table, earlier: pa.Table) -> pa.Table:
         contexts = Contexts(rows, id_column, text_column, length)
         owner, begin, end = contexts.bounds()
         names = contexts.names(begin, end)
-        known = np.frombuffer(b"".join(earlier["keys"].to_pylist()), np.uint64)
-        masks = np.frombuffer(b"".join(earlier["masks"].to_pylist()), np.uint32)
+        known, masks = gather(earlier, "keys", "u8"), gather(earlier, "masks", "u4")
+        known, masks = known[masks != UNKNOWN], masks[masks != UNKNOWN]
         order = np.argsort(known)
         mask = np.zeros(len(names), np.uint32)
         told = member(names, known[order])
@@ -167,7 +181,7 @@ def remove_repeated_bytes(
         # Of equal surroundings in one part, only the first document's can be new.
         _, first, same = np.unique(names, return_index=True, return_inverse=True)
         ids = contexts.docs[id_column].to_numpy()[owner]
-        mask[ids != ids[first[same]]] = np.uint32(0xFFFFFFFF)
+        mask[ids != ids[first[same]]] = ALL
         starts = [np.zeros(0, np.int64)]
         for shift in range(reach + 1):
             start = contexts.at - reach + shift
@@ -195,45 +209,56 @@ def remove_repeated_bytes(
     asked = (
         dealt.groupBy(PART)
         .cogroup(shared.groupBy("part"))
+        .applyInArrow(ask_contexts, "bucket int, part int, keys binary, anchors binary, ids binary")
+    )
+    marked = asked.groupBy("bucket").applyInArrow(first_contexts, "part int, keys binary, masks binary")
+    sent = (
+        dealt.groupBy(PART)
+        .cogroup(marked.groupBy("part"))
         .applyInArrow(
-            ask_contexts,
+            send_bytes,
             "bucket int, part int, keys binary, anchors binary, ids binary, edges binary, around binary",
         )
     )
-    earlier = asked.groupBy("bucket").applyInArrow(earlier_strings, "part int, keys binary, masks binary")
-    return dealt.groupBy(PART).cogroup(earlier.groupBy("part")).applyInArrow(cut, schema)
+    earlier = sent.groupBy("bucket").applyInArrow(earlier_strings, "part int, keys binary, masks binary")
+    return dealt.groupBy(PART).cogroup(marked.union(earlier).groupBy("part")).applyInArrow(cut, schema)
+
+
+def gather(rows: pa.Table, name: str, kind: str) -> np.ndarray:
+    """All entries of a message column in one array."""
+    return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+
+
+def mark(rows: pa.Table, names: np.ndarray, masks: np.ndarray, told: np.ndarray) -> pa.Table:
+    """Send each part the masks of those of its keys that ``told`` marks."""
+    ends = np.cumsum([len(x) // 8 for x in rows["keys"].to_pylist()])[:-1]
+    parts = [np.split(x, ends) for x in (names, masks, told)]
+    keys = [k[t].tobytes() for k, _, t in zip(*parts)]
+    values = [m[t].tobytes() for _, m, t in zip(*parts)]
+    return pa.table({"part": rows["part"], "keys": pa.array(keys, pa.binary()), "masks": pa.array(values, pa.binary())})
 
 
-def earlier_starts(
-    names: np.ndarray, anchors: np.ndarray, ids: np.ndarray, edges: np.ndarray, text: np.ndarray, length: int
-) -> np.ndarray:
+def earlier_starts(anchors: np.ndarray, ids: np.ndarray, edges: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
     """Per surroundings of an anchor, which strings smaller ids have as well.
 
     Bit i stands for the string that begins at byte i.
     """
-    unique, first, same = np.unique(names, return_index=True, return_inverse=True)
-    least = np.full(len(unique), np.iinfo(np.int64).max)
-    np.minimum.at(least, same, ids)
-    masks = np.where(ids > least[same], np.uint32(0xFFFFFFFF), np.uint32(0))
-    # Different surroundings of one anchor may still have strings in common.
-    _, group, size = np.unique(anchors[first], return_inverse=True, return_counts=True)
-    contested = np.flatnonzero(size[group] > 1)
-    if not len(contested):
-        return masks
-    rows = first[contested]
     reach = text.shape[1] - length
+    _, group = np.unique(anchors, return_inverse=True)
     shift = np.arange(reach + 1)
-    valid = (shift >= edges[rows, :1]) & (shift + length <= edges[rows, 1:])
-    row, start = np.nonzero(valid)
+    row, start = np.nonzero((shift >= edges[:, :1]) & (shift + length <= edges[:, 1:]))
     # Equal strings hold the anchor at the same place, so each place is sorted by itself.
-    place = group[contested][row] * (reach + 1) + start
-    order = np.argsort(place, kind="stable")
+    place = group[row] * (reach + 1) + start
+    suffixes = Suffixes(text.ravel(), length)
+    hashes = mix(suffixes.hashes(row * text.shape[1] + start) ^ mix(place.astype(np.uint64)))
+    # A string whose hash nothing shares needs no sorting.
+    order = np.flatnonzero(member(hashes, repeated(hashes)))
+    order = order[np.argsort(place[order], kind="stable")]
     row, start, place = row[order], start[order], place[order]
-    suffixes = Suffixes(text[rows].ravel(), length)
     found = suffixes.classes(row * text.shape[1] + start, place)
     smallest = np.full(found.max(initial=0) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, found, least[contested][row])
-    earlier = smallest[found] < least[contested][row]
-    extra = np.zeros(len(unique), np.uint32)
-    np.bitwise_or.at(extra, contested[row[earlier]], np.uint32(1) << start[earlier].astype(np.uint32))
-    return masks | extra[same]
+    np.minimum.at(smallest, found, ids[row])
+    earlier = smallest[found] < ids[row]
+    masks = np.zeros(len(ids), np.uint32)
+    np.bitwise_or.at(masks, row[earlier], np.uint32(1) << start[earlier].astype(np.uint32))
+    return masks

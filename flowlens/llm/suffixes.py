@@ -23,6 +23,10 @@ class Suffixes:
         self.total = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(BYTE_CODES[self.data] * power[: len(self.data)], out=self.total[1:])
 
+    def hashes(self, starts: np.ndarray) -> np.ndarray:
+        """The hash of each suffix's first ``depth`` bytes."""
+        return (self.total[starts + self.depth] - self.total[starts]) * self.inverse[starts]
+
     def same(self, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
         """Whether the hashes of ``length`` bytes from ``a`` and ``b`` agree."""
         first = (self.total[a + length] - self.total[a]) * self.inverse[a]
