@@ -151,6 +151,25 @@ def label_balance(df: DataFrame, label: str = "label") -> DataFrame:
     return row.select(F.inline(entries))
 
 
+def loaded_late(year: F.Column, loaded: F.Column) -> F.Column:
+    """Whether a row was loaded on or after 1 January of the year after next."""
+    return loaded.cast("date") >= F.make_date((year + 2).cast("int"), F.lit(1), F.lit(1))
+
+
+def corridor_shares(df: DataFrame, origin: str = "origin", destination: str = "destination") -> DataFrame:
+    """Per corridor its rows ``n``, its origin's rows ``origin_n`` and their ratio.
+
+    Rows without a destination count for their origin only.
+    """
+    counts = df.where(qcol(origin).isNotNull()).groupBy(origin, destination).agg(F.count(F.lit(1)).alias("n"))
+    totals = F.sum("n").over(Window.partitionBy(origin))
+    return (
+        counts.withColumn("origin_n", totals)
+        .where(qcol(destination).isNotNull())
+        .withColumn("share", F.col("n") / F.col("origin_n"))
+    )
+
+
 def late_arrivals(df: DataFrame, year: str = "year", loaded: str = "ingested_at") -> DataFrame:
     """Per movement year: rows, rows loaded on or after 1 January of year+2,
     their percentage, and the greatest whole days from 1 January of year+1

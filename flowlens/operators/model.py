@@ -10,6 +10,7 @@ the extra slot that the encoder drops, so they become all zeros.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,6 +25,8 @@ from flowlens.schema import CATEGORY_COLUMN, FEATURE_COLUMNS, LABEL_COLUMN
 
 # Unpenalized fits run until the loss stops changing, not to a fixed count.
 MAX_ITER = 1000
+# The doubles next to 0 and 1.
+LEAST, MOST = 2.0**-1022, 1 - 2.0**-53
 TOL = 1e-10
 
 
@@ -110,14 +113,20 @@ def classifier(
 
 
 def fit(train: DataFrame, pipeline: Pipeline) -> PipelineModel:
-    return pipeline.fit(train)
+    """Fit the pipeline; warn if the regression stopped before it converged."""
+    model = pipeline.fit(train)
+    last = model.stages[-1]
+    if getattr(last, "hasSummary", False) and last.summary.totalIterations >= MAX_ITER:
+        warnings.warn(f"the fit has not converged after {MAX_ITER} iterations", RuntimeWarning, stacklevel=2)
+    return model
 
 
 def predict(model: PipelineModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``df`` plus ``probability`` of class 1 and ``prediction`` (1.0 when
     the probability is above ``threshold``), with the ML columns dropped."""
     scored = model.transform(df)
-    prob = vector_to_array(F.col("probability"))[1]
+    # Far out, doubles round a probability to exactly 0 or 1, which it never is.
+    prob = F.least(F.greatest(vector_to_array(F.col("probability"))[1], F.lit(LEAST)), F.lit(MOST))
     return (
         scored.withColumn("_p", prob)
         .drop(
@@ -163,19 +172,6 @@ def one_hot_array(indexer_model, df: DataFrame, col: str = CATEGORY_COLUMN, outp
     of width K (NULL and unseen values: all zeros)."""
     k = len(indexer_model.labelsArray[0])
     idx = indexer_model.setInputCol(col).setOutputCol("_idx").transform(df)
-    slots = F.array(*[F.when(F.col("_idx") == float(i), F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(k)])
+    # One expression for all slots, so the plan does not grow with the categories.
+    slots = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: (i == F.col("_idx")).cast("double"))
     return idx.withColumn(output, slots if k else F.array().cast("array<double>")).drop("_idx")
-
-
-def probability_column(df: DataFrame) -> DataFrame:
-    return df.withColumn("probability", vector_to_array(qcol("probability"))[1])
-
-
-def save_model(model: PipelineModel, path: str) -> None:
-    """Store the fitted pipeline at ``path``, replacing an earlier one."""
-    model.write().overwrite().save(path)
-
-
-def load_model(path: str) -> PipelineModel:
-    """Load a stored pipeline; raises if nothing is stored at ``path``."""
-    return PipelineModel.load(path)

@@ -3,12 +3,12 @@
 Exact quantiles use distributed selection, so no task ever holds a whole
 column. All columns are unpivoted into one long ``(k, v)`` table. For every
 wanted rank the search keeps a value band ``[lo, hi]`` known to contain it and
-the number of values below the band. Each round is one aggregation job that
-counts the values of every open band in ``bins`` equal-width bins and keeps
-the bin holding the rank, so a band shrinks about ``bins``-fold per pass.
+the number of values below the band. Each round sketches the quantiles of
+every open band, takes the two around the rank, and counts what lies below,
+at and between them. Bands thus narrow by rank, whatever the values are.
 Once a band holds at most ``max_band`` values it is sorted inside a single
-bounded group and the ranked values are picked on the executors. Only bin
-counts (at most ``bands x bins`` rows) and the picked values reach the driver.
+bounded group and the ranked values are picked on the executors. Only
+sketches of ``bins`` values, counts and the picked values reach the driver.
 
 Approximate quantiles use Spark's ``percentile_approx`` sketch, which is
 mergeable and bounded in memory; its results are actual column values.
@@ -27,9 +27,8 @@ from pyspark.sql import types as T
 
 from flowlens.functions.columns import nan_to_null
 
-DEFAULT_BINS = 1024
+DEFAULT_BINS = 256
 DEFAULT_MAX_BAND = 1 << 18
-MAX_ROUNDS = 64
 
 
 def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -53,6 +52,8 @@ class _Band:
     below: int
     size: int
     ranks: list[int] = field(default_factory=list)
+    #: The wider band that ``lo`` and ``hi`` were chosen from.
+    outer: tuple[float, float] | None = None
 
 
 def _band_table(spark, bands: list[_Band]) -> DataFrame:
@@ -79,6 +80,23 @@ def _in_bands(values: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
+def _count_narrow(values: DataFrame, narrow: list[_Band]) -> DataFrame:
+    """Per band the values it holds, those at its two ends, the range between
+    the ends, and the number of values of its outer band below it."""
+    rows = [(i, b.k, *b.outer, b.lo, b.hi) for i, b in enumerate(narrow)]
+    schema = "band int, k int, lo double, hi double, first double, last double"
+    inside = _in_bands(values, F.broadcast(values.sparkSession.createDataFrame(rows, schema)))
+    between = F.when((F.col("v") > F.col("first")) & (F.col("v") < F.col("last")), F.col("v"))
+    return inside.groupBy("band").agg(
+        F.count_if(F.col("v") < F.col("first")).alias("n_below"),
+        F.count_if((F.col("v") >= F.col("first")) & (F.col("v") <= F.col("last"))).alias("n"),
+        F.count_if(F.col("v") == F.col("first")).alias("n_first"),
+        F.count_if(F.col("v") == F.col("last")).alias("n_last"),
+        F.min(between).alias("least"),
+        F.max(between).alias("most"),
+    )
+
+
 def exact_ranked_values(
     values: DataFrame,
     wanted: dict[int, list[int]],
@@ -98,44 +116,33 @@ def exact_ranked_values(
         else:
             open_bands.append(_Band(k, lo, hi, 0, n, sorted(set(ranks))))
 
-    rounds = 0
-    while rounds < MAX_ROUNDS and any(b.size > max_band for b in open_bands):
-        rounds += 1
-        big = [b for b in open_bands if b.size > max_band]
-        small = [b for b in open_bands if b.size <= max_band]
-        table = _band_table(spark, big)
-        width = (F.col("hi") - F.col("lo")).cast("double")
-        binned = _in_bands(values, table).withColumn(
-            "bin",
-            F.least(
-                F.floor((F.col("v") - F.col("lo")) / width * F.lit(float(bins))),
-                F.lit(bins - 1),
-            ).cast("int"),
-        )
-        hist = binned.groupBy("band", "bin").agg(
-            F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
+    while big := [b for b in open_bands if b.size > max_band]:
+        open_bands = [b for b in open_bands if b.size <= max_band]
+        sketches = dict(
+            _in_bands(values, _band_table(spark, big))
+            .groupBy("band")
+            .agg(F.percentile_approx("v", [i / bins for i in range(bins + 1)], 10 * bins))
+            .collect()
         )
-        per_band: dict[int, list[tuple[int, int, float, float]]] = {}
-        for row in hist.collect():
-            per_band.setdefault(row["band"], []).append(
-                (row["bin"], row["n"], row["lo"], row["hi"])
-            )
-        next_bands: dict[tuple[int, float, float], _Band] = {}
+        # Around each rank, values whose ranks are surely lower and higher.
+        narrow = []
         for i, band in enumerate(big):
-            cells = sorted(per_band.get(i, []))
             for r in band.ranks:
-                below = band.below
-                for _, n, lo, hi in cells:
-                    if r < below + n:
-                        if lo == hi:
-                            found[(band.k, r)] = lo
-                        else:
-                            key = (band.k, lo, hi)
-                            nb = next_bands.setdefault(key, _Band(band.k, lo, hi, below, n))
-                            nb.ranks.append(r)
-                        break
-                    below += n
-        open_bands = small + list(next_bands.values())
+                at = (r - band.below) / band.size * bins
+                lo, hi = sketches[i][max(0, math.floor(at) - 1)], sketches[i][min(bins, math.ceil(at) + 1)]
+                narrow.append(_Band(band.k, lo, hi, band.below, band.size, [r], (band.lo, band.hi)))
+        for row in _count_narrow(values, narrow).collect():
+            band = narrow[row["band"]]
+            r, below = band.ranks[0], band.below + row["n_below"]
+            inner = row["n"] - row["n_first"] - row["n_last"]
+            if band.lo == band.hi or r < below + row["n_first"]:
+                found[(band.k, r)] = band.lo
+            elif r >= below + row["n_first"] + inner:
+                found[(band.k, r)] = band.hi
+            elif row["least"] == row["most"]:
+                found[(band.k, r)] = row["least"]
+            else:
+                open_bands.append(_Band(band.k, row["least"], row["most"], below + row["n_first"], inner, [r]))
 
     if open_bands:
         table = _band_table(spark, open_bands)
@@ -198,7 +205,7 @@ def exact_quantiles(
             h = (n - 1) * p
             lo = math.floor(h)
             a, b = found[(k, lo)], found[(k, min(lo + 1, n - 1))]
-            qs.append(a + (h - lo) * (b - a))
+            qs.append(a if a == b else a + (h - lo) * (b - a))
         out[name] = (n, qs)
     return out
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import qcol
@@ -38,6 +38,27 @@ def current_records(rows: DataFrame) -> DataFrame:
     return latest_versions(rows).select(*RECORD_COLUMNS, "source_file", "ingested_at")
 
 
+def record_history(rows: DataFrame) -> DataFrame:
+    """Every version of each record id and when it was the latest delivered.
+
+    A version begins where an id's values differ from those delivered just
+    before. ``valid_to`` is the next version's ``valid_from``, or NULL.
+    """
+    deliveries = rows.dropDuplicates(["id", "ingested_at", "source_file"])
+    order = Window.partitionBy("id").orderBy("ingested_at", "source_file")
+    values = F.struct(*[qcol(c) for c in RECORD_COLUMNS])
+    begun = (
+        deliveries.withColumn("_before", F.lag(values).over(order))
+        .where(F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before")))
+    )
+    return begun.select(
+        *[qcol(c) for c in RECORD_COLUMNS],
+        F.row_number().over(order).alias("version"),
+        F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(order).alias("valid_to"),
+    )
+
+
 def merge_deliveries(current: DataFrame, deliveries: DataFrame, out: str) -> DataFrame:
     """Merge new deliveries into a current table and store the result at
     ``out`` (a new location, so the previous table stays readable)."""

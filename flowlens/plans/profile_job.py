@@ -35,6 +35,7 @@ def profile_job(clean: DataFrame, out: str, preview_rows: int = 5) -> DataFrame:
         "gdp_destination_box": P.box_stats(clean, "gdp_destination"),
         "gdp_destination_histogram": P.histogram(clean, "gdp_destination", 20),
         "gdp_scatter_grid": P.scatter_grid(clean, "gdp_origin", "gdp_destination", "reason", 20),
+        "describe": P.describe_columns(clean),
         "preview": clean.limit(preview_rows),
     }
     if len(numeric) >= 2:

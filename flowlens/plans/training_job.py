@@ -65,6 +65,7 @@ def split_model_input(
     ratio: float = 0.8,
     seed: int = 42,
     key: Sequence[str] = RECORD_COLUMNS,
+    min_test: int = 1,
 ) -> tuple[DataFrame, DataFrame, SplitSizes, int]:
     """Drop rows missing a feature, split exactly and store the split.
 
@@ -74,7 +75,7 @@ def split_model_input(
         F.count(F.lit(1)).alias("n"), F.count_if(any_missing(labelled, numeric)).alias("m")
     ).collect()[0]
     inputs = ML.model_input(labelled, numeric)
-    tagged, sizes = exact_split(inputs, list(key), ratio, seed)
+    tagged, sizes = exact_split(inputs, list(key), ratio, seed, min_test)
     stored = write_parquet(tagged, f"{out}/split")
     train = stored.where(F.col("split") == "train").drop("split")
     test = stored.where(F.col("split") == "test").drop("split")
@@ -90,16 +91,17 @@ def training_job(
     category: str | None = CATEGORY_COLUMN,
     multiplier: float = 2.0,
     scale_one_hot: bool = False,
+    min_test: int = 1,
 ) -> TrainingRun:
     """Label the clean table, store it, split exactly, fit the classifier on
     the train rows, evaluate on the test rows, store the model and metrics.
 
     Fails when the model input has fewer than 2 rows or the test set would
-    be empty.
+    be smaller than ``min_test``.
     """
     spark = clean.sparkSession
     labelled = write_parquet(label(clean, multiplier), f"{out}/labelled")
-    train, test, sizes, n_dropped = split_model_input(labelled, out, numeric, ratio, seed)
+    train, test, sizes, n_dropped = split_model_input(labelled, out, numeric, ratio, seed, min_test=min_test)
     model = ML.fit(train, ML.classifier(numeric, category, "label", scale_one_hot))
     model_path = f"{out}/model"
     model.write().overwrite().save(model_path)
@@ -108,8 +110,3 @@ def training_job(
     row = (n_dropped, sizes.n_train, sizes.n_test, ev["auc"], ev["accuracy"], ev["tn"], ev["fp"], ev["fn"], ev["tp"])
     metrics = write_parquet(spark.createDataFrame([row], METRICS_SCHEMA), f"{out}/metrics")
     return TrainingRun(labelled, train, test, sizes, n_dropped, model, predictions, metrics, model_path)
-
-
-def load_model(path: str) -> PipelineModel:
-    """Load a stored pipeline; raises if nothing is stored at ``path``."""
-    return PipelineModel.load(path)

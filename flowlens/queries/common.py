@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.functions.labels import success_label
 from flowlens.operators.quality import distinct_records
 from flowlens.schema import RECORD_COLUMNS
+from flowlens.session import checkpointed
 from flowlens.sources.tables import read_raw_records, record_view
 
 RECORD_LIST = ", ".join(RECORD_COLUMNS)
@@ -31,6 +32,11 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(record_view(read_raw_records(spark, data_dir)))
 
 
+def stored_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table, deduplicated once for queries that read it repeatedly."""
+    return checkpointed(clean_records(spark, data_dir))
+
+
 def labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_records(spark, data_dir)
     return clean.withColumn("label", success_label(clean))

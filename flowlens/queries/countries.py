@@ -82,3 +82,28 @@ FROM c LEFT JOIN lookup o ON o.norm = {_norm_sql("c.origin")}
        LEFT JOIN lookup d ON d.norm = {_norm_sql("c.destination")}
 GROUP BY ALL
 """
+
+
+def normalized_country_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outbound, inbound and net clean records per mapped country code."""
+    corridors = clean_records(spark, data_dir).groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("_n"))
+    mapped = C.map_corridors(corridors, C.country_lookup(read_country_profiles(spark, data_dir)))
+    zero = F.lit(0).cast("long")
+    roles = F.array(
+        F.struct(F.col("origin_code").alias("country_code"), F.col("_n").alias("o"), zero.alias("i")),
+        F.struct(F.col("destination_code").alias("country_code"), zero.alias("o"), F.col("_n").alias("i")),
+    )
+    volumes = mapped.select(F.inline(roles)).groupBy("country_code")
+    volumes = volumes.agg(F.sum("o").alias("outbound"), F.sum("i").alias("inbound"))
+    return volumes.withColumn("net", F.col("inbound") - F.col("outbound"))
+
+
+NORMALIZED_COUNTRY_VOLUMES_SQL = f"""
+WITH {_LOOKUP_SQL},
+     c AS ({CLEAN_SQL}),
+     r AS (SELECT origin AS name, 1 AS o, 0 AS i FROM c UNION ALL SELECT destination, 0, 1 FROM c)
+SELECT country_code, CAST(sum(o) AS BIGINT) AS outbound, CAST(sum(i) AS BIGINT) AS inbound,
+       CAST(sum(i) - sum(o) AS BIGINT) AS net
+FROM r LEFT JOIN lookup ON norm = {_norm_sql("name")}
+GROUP BY country_code
+"""

@@ -169,3 +169,17 @@ SELECT year, count(*) AS n_rows, count(*) FILTER (WHERE t >= s2) AS n_late,
        CAST(max(floor((t - s1) / 86400000000.0)) AS BIGINT) AS max_lag_days
 FROM r GROUP BY year
 """
+
+
+def corridor_share_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corridor's share of its origin's clean records."""
+    return FL.corridor_shares(clean_records(spark, data_dir))
+
+
+CORRIDOR_SHARE_BY_ORIGIN_SQL = f"""
+WITH c AS ({CLEAN_SQL}),
+     o AS (SELECT origin, count(*) AS origin_n FROM c GROUP BY origin)
+SELECT c.origin, c.destination, count(*) AS n, origin_n, count(*) / origin_n AS share
+FROM c JOIN o ON o.origin = c.origin
+WHERE c.destination IS NOT NULL GROUP BY c.origin, c.destination, origin_n
+"""

@@ -10,10 +10,10 @@ from flowlens.plans.profile_job import profile_job as profile
 from flowlens.plans.quality_job import quality_job as quality
 from flowlens.plans.report_job import migration_report_job as report
 from flowlens.plans.scoring_job import score_requests_job as score
-from flowlens.plans.training_job import training_job as train
+from flowlens.queries.modelling import stored_model
 from flowlens.queries.common import RECORD_LIST, clean_records, raw_records
 from flowlens.schema import RECORD_SCHEMA
-from flowlens.session import run_dir
+from flowlens.session import job_dir
 from flowlens.sources.parquet_store import write_parquet
 from flowlens.sources.quarantine import read_quarantine, write_quarantine
 from flowlens.sources.tables import read_requests, record_view
@@ -22,7 +22,7 @@ from flowlens.operators.quality import null_records
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine null, duplicate and outlier rows; return the clean table."""
-    clean, _, _ = quality(record_view(raw_records(spark, data_dir)), run_dir(spark, "quality_job"))
+    clean, _, _ = quality(record_view(raw_records(spark, data_dir)), job_dir(spark, "quality_job", data_dir))
     return clean
 
 
@@ -31,38 +31,37 @@ QUALITY_JOB_SQL = f"SELECT DISTINCT {RECORD_LIST} FROM migration_records"
 
 def quarantine_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three quarantines and return their manifest."""
-    _, manifest, _ = quality(record_view(raw_records(spark, data_dir)), run_dir(spark, "quarantine"))
+    _, manifest, _ = quality(record_view(raw_records(spark, data_dir)), job_dir(spark, "quarantine", data_dir))
     return manifest
 
 
 def quarantine_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the null-row quarantine and read it back with its schema."""
-    root = run_dir(spark, "quarantine-round-trip")
+    root = job_dir(spark, "quarantine-round-trip", data_dir)
     write_quarantine(null_records(record_view(raw_records(spark, data_dir))), root, "nulls")
     return read_quarantine(spark, root, "nulls", RECORD_SCHEMA)
 
 
 def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the clean table; returns per-column moments and ranges."""
-    return profile(clean_records(spark, data_dir), run_dir(spark, "profile_job"))
+    return profile(clean_records(spark, data_dir), job_dir(spark, "profile_job", data_dir))
 
 
 def migration_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality, profiling and training in order; the quality figures."""
-    return report(raw_records(spark, data_dir), run_dir(spark, "migration_report_job")).quality
+    return report(raw_records(spark, data_dir), job_dir(spark, "migration_report_job", data_dir)).quality
 
 
 def score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store the model, load it and score every request."""
-    out = run_dir(spark, "score_requests_job")
-    run = train(clean_records(spark, data_dir), f"{out}/training")
-    return score(read_requests(spark, data_dir), run.model_path, f"{out}/scores")
+    """Score every request with the model that the training job stored."""
+    out = job_dir(spark, "score_requests_job", data_dir)
+    return score(read_requests(spark, data_dir), stored_model(spark, data_dir), f"{out}/scores")
 
 
 def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest delivered version of every record id, stored."""
     table = CR.current_records(raw_records(spark, data_dir))
-    return write_parquet(table, f"{run_dir(spark, 'current_records')}/current")
+    return write_parquet(table, f"{job_dir(spark, 'current_records', data_dir)}/current")
 
 
 CURRENT_RECORDS_SQL = f"""
@@ -70,3 +69,8 @@ SELECT {RECORD_LIST}, source_file, ingested_at FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC, source_file DESC) AS rn
   FROM migration_records) WHERE rn = 1
 """
+
+
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every record id with the period in which it was current."""
+    return CR.record_history(raw_records(spark, data_dir))

@@ -12,9 +12,9 @@ from flowlens.operators import model as ML
 from flowlens.operators.split import shuffle_index as hash_shuffle_index
 from flowlens.operators.split import split_sizes as compute_split_sizes
 from flowlens.plans import training_job as TJ
-from flowlens.queries.common import CLEAN_SQL, LABEL_SQL, clean_records, labelled_records
+from flowlens.queries.common import CLEAN_SQL, LABEL_SQL, clean_records, labelled_records, stored_clean_records
 from flowlens.schema import FEATURE_COLUMNS, RECORD_COLUMNS
-from flowlens.session import checkpointed, run_dir
+from flowlens.session import checkpointed, job_dir
 from flowlens.sources.parquet_store import write_parquet
 from flowlens.sources.tables import read_requests
 
@@ -30,7 +30,7 @@ def _model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled clean table as Parquet (overwriting) and read it back."""
-    return write_parquet(labelled_records(spark, data_dir), f"{run_dir(spark, 'labelled')}/labelled")
+    return write_parquet(labelled_records(spark, data_dir), f"{job_dir(spark, 'labelled', data_dir)}/labelled")
 
 
 STORE_LABELLED_RECORDS_SQL = f"SELECT *, {LABEL_SQL} AS label FROM ({CLEAN_SQL})"
@@ -51,14 +51,14 @@ SELECT n, n_train, n - n_train AS n_test FROM t
 
 def shuffle_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows numbered 1..n in a reproducible pseudo-random order."""
-    return hash_shuffle_index(clean_records(spark, data_dir), list(RECORD_COLUMNS), 42, "row_index")
+    return hash_shuffle_index(stored_clean_records(spark, data_dir), list(RECORD_COLUMNS), 42, "row_index")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-input rows tagged 'train' or 'test'; exact sizes, fixed membership."""
     from flowlens.operators.split import exact_split
 
-    tagged, _ = exact_split(_model_input(spark, data_dir), list(RECORD_COLUMNS), 0.8, 42)
+    tagged, _ = exact_split(checkpointed(_model_input(spark, data_dir)), list(RECORD_COLUMNS), 0.8, 42)
     return tagged
 
 
@@ -112,7 +112,7 @@ def robust_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_full(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel]:
     inputs = _model_input(spark, data_dir)
-    stored = write_parquet(inputs, f"{run_dir(spark, 'model-input')}/inputs")
+    stored = write_parquet(inputs, f"{job_dir(spark, 'model-input', data_dir)}/inputs")
     return stored, ML.fit(stored, ML.classifier())
 
 
@@ -147,7 +147,7 @@ def in_sample_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def reason_only_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic model on reason alone; its probability per reason equals the
     reason's label rate."""
-    labelled = write_parquet(labelled_records(spark, data_dir), f"{run_dir(spark, 'reason-model')}/labelled")
+    labelled = write_parquet(labelled_records(spark, data_dir), f"{job_dir(spark, 'reason-model', data_dir)}/labelled")
     pipeline = ML.classifier(numeric=(), category="reason")
     model = ML.fit(labelled, pipeline)
     per_reason = labelled.groupBy("reason").agg(
@@ -158,7 +158,7 @@ def reason_only_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_test(spark: SparkSession, data_dir: str, name: str):
-    out = run_dir(spark, name)
+    out = job_dir(spark, name, data_dir)
     labelled = write_parquet(labelled_records(spark, data_dir), f"{out}/labelled")
     train, test, sizes, _ = TJ.split_model_input(labelled, out)
     return out, train, test, sizes
@@ -204,7 +204,7 @@ ORIGINAL_FEATURES = ("unemployment_origin", "unemployment_destination", "educati
 def original_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate with the original feature vector; flags leakage
     when AUC or accuracy is perfect."""
-    out = run_dir(spark, "original-features")
+    out = job_dir(spark, "original-features", data_dir)
     labelled = write_parquet(labelled_records(spark, data_dir), f"{out}/labelled")
     train, test, sizes, _ = TJ.split_model_input(labelled, out, ORIGINAL_FEATURES)
     model = ML.fit(train, ML.classifier(ORIGINAL_FEATURES, "reason", "label", scale_one_hot=True))
@@ -216,6 +216,14 @@ def original_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label, store, split, fit, evaluate and store model and metrics."""
-    run = TJ.training_job(clean_records(spark, data_dir), run_dir(spark, "training_job"))
+    run = TJ.training_job(clean_records(spark, data_dir), job_dir(spark, "training_job", data_dir))
     return run.metrics
 
+
+def stored_model(spark: SparkSession, data_dir: str) -> str:
+    """Where the training job stored its model; the job runs first if it never has."""
+    path = f"{job_dir(spark, 'training_job', data_dir)}/model"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        training_job(spark, data_dir)
+    return path

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from flowlens.functions.columns import numeric_columns, type_name
 from flowlens.operators import profile as P
-from flowlens.queries.common import CLEAN_SQL, clean_records, raw_records
+from flowlens.queries.common import CLEAN_SQL, clean_records, raw_records, stored_clean_records
 from flowlens.schema import RECORD_SCHEMA
 
 _NUMERIC = (
@@ -157,7 +157,7 @@ CORRELATION_MATRIX_SQL = f"WITH c AS ({CLEAN_SQL}) " + " UNION ALL ".join(
 
 def gdp_destination_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of destination GDP over the clean table."""
-    return P.box_stats(clean_records(spark, data_dir), "gdp_destination")
+    return P.box_stats(stored_clean_records(spark, data_dir), "gdp_destination")
 
 
 GDP_DESTINATION_BOX_SQL = f"""
@@ -175,7 +175,7 @@ FROM f LEFT JOIN c ON true GROUP BY f.q1, f.median, f.q3, f.iqr
 
 def gdp_destination_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty equal-width bins of destination GDP."""
-    return P.histogram(clean_records(spark, data_dir), "gdp_destination", 20)
+    return P.histogram(stored_clean_records(spark, data_dir), "gdp_destination", 20)
 
 
 def _bin_sql(v: str, lo: str, w: str, same: str, bins: int = 20) -> str:
@@ -199,7 +199,7 @@ FROM b GROUP BY bin, lo, w
 
 def gdp_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin against destination GDP by reason on a 20 x 20 grid."""
-    return P.scatter_grid(clean_records(spark, data_dir), "gdp_origin", "gdp_destination", "reason", 20)
+    return P.scatter_grid(stored_clean_records(spark, data_dir), "gdp_origin", "gdp_destination", "reason", 20)
 
 
 GDP_SCATTER_GRID_SQL = f"""

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.functions.columns import numeric_columns
 from flowlens.operators import quality as Q
-from flowlens.queries.common import CLEAN_SQL, RECORD_LIST, clean_records, raw_records
+from flowlens.queries.common import CLEAN_SQL, RECORD_LIST, clean_records, raw_records, stored_clean_records
 from flowlens.schema import RECORD_COLUMNS
 from flowlens.sources.tables import record_view
 
@@ -123,10 +122,7 @@ def _fences(clean: DataFrame, upper: str = "tukey", exact: bool = True) -> list[
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, IQR and Tukey fences of each numeric clean column."""
-    clean = clean_records(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    fences = _fences(clean)
-    clean.unpersist()
-    return Q.fences_frame(spark, fences)
+    return Q.fences_frame(spark, _fences(clean_records(spark, data_dir)))
 
 
 _QUARTILES_SQL = " UNION ALL ".join(
@@ -161,7 +157,7 @@ def _outlier_sql(upper_sign: str) -> str:
 
 def iqr_outlier_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with any numeric value strictly outside its Tukey fences."""
-    clean = clean_records(spark, data_dir)
+    clean = stored_clean_records(spark, data_dir)
     return Q.outlier_records(clean, _fences(clean))
 
 
@@ -170,7 +166,7 @@ IQR_OUTLIER_RECORDS_SQL = _outlier_sql("+")
 
 def iqr_outlier_records_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outliers under the fence variant whose upper fence is Q3 - 1.5 IQR."""
-    clean = clean_records(spark, data_dir)
+    clean = stored_clean_records(spark, data_dir)
     return Q.outlier_records(clean, _fences(clean, upper="legacy"))
 
 
@@ -179,7 +175,7 @@ IQR_OUTLIER_RECORDS_LEGACY_SQL = _outlier_sql("-")
 
 def outlier_counts_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric column: Tukey fences and values below and above them."""
-    clean = clean_records(spark, data_dir)
+    clean = stored_clean_records(spark, data_dir)
     return Q.outlier_counts(clean, _fences(clean))
 
 

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.plans.training_job import training_job
-from flowlens.queries.common import clean_records
+from flowlens.queries.modelling import stored_model
 from flowlens.session import run_dir
 from flowlens.sources.tables import MIGRATION_CSV_LINES, MIGRATION_RECORDS, SCORING_REQUESTS
 from flowlens.streaming import queries as SQ
@@ -54,6 +53,12 @@ def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return SQ.result_quality_counts(spark, out)
 
 
+def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_dir(spark, "stream_late_arrivals")
+    run_to_end(SQ.start_late_arrivals(_records(spark, data_dir), out))
+    return SQ.result_late_arrivals(spark, out)
+
+
 def stream_current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_current_records")
     run_to_end(SQ.start_current_records(_records(spark, data_dir), out))
@@ -68,7 +73,6 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_score_requests")
-    run = training_job(clean_records(spark, data_dir), f"{out}/training")
-    model = PipelineModel.load(run.model_path)
+    model = PipelineModel.load(stored_model(spark, data_dir))
     run_to_end(SQ.start_score_requests(stream_table(spark, data_dir, SCORING_REQUESTS), model, f"{out}/scores"))
     return SQ.result_files(spark, f"{out}/scores")

@@ -9,6 +9,8 @@ an error, because a machine-local folder would not survive a lost executor.
 
 from __future__ import annotations
 
+import atexit
+import hashlib
 import tempfile
 import uuid
 
@@ -40,6 +42,35 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/flowlens/{name}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The named job's output folder for one data folder.
+
+    Every run of the job on that data has the same folder, so it replaces
+    what the last run left, and other jobs find its outputs.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    data = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/flowlens/jobs/{name}/{data}"
+
+
+def delete_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete intermediate tables that this process stored."""
+    jvm = spark.sparkContext._jvm
+    while paths:
+        path = jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Remember a table of this process; delete all such tables when it ends."""
+    if not _stored:
+        atexit.register(lambda: spark.sparkContext._jsc and delete_tables(spark, _stored))
+    _stored.append(path)
+
+
+_stored: list[str] = []
+
+
 def checkpointed(df):
     """Store ``df`` as a Parquet table in the shared checkpoint folder and
     return it read back.
@@ -47,9 +78,11 @@ def checkpointed(df):
     This cuts the lineage like ``checkpoint()`` but computes the rows only
     once (a checkpoint of an unpersisted plan runs it twice), stores them
     compressed and columnar, and later reads prune columns and push filters
-    into the scan. Every executor can read the table after any failure.
+    into the scan. Every executor can read the table after any failure. The
+    table is deleted when the process ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/flowlens/tables/{uuid.uuid4().hex}"
+    delete_at_exit(spark, path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

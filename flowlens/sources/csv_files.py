@@ -16,32 +16,27 @@ from pyspark.sql import types as T
 
 from flowlens.functions.columns import qcol
 from flowlens.schema import RECORD_COLUMNS
-from flowlens.sources.csv_lines import HEADER_FIELDS, MISSING_TOKENS
+from flowlens.session import checkpointed
+from flowlens.sources.csv_lines import FIELD_OPTIONS, HEADER_FIELDS, MISSING_TOKENS, to_type
 
 _HEADER_NAMES = dict(zip(HEADER_FIELDS, RECORD_COLUMNS))
 
 
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Every field as text, exactly as written (no trimming, no NULL
-    mapping); the accented header is renamed to record column names."""
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("multiLine", multi_line)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    renamed = []
-    for name in raw.columns:
-        clean = name.lstrip("﻿").rstrip("\r")
-        renamed.append(qcol(name).alias(_HEADER_NAMES.get(clean, clean)))
-    return raw.select(*renamed)
+    mapping); the accented header is renamed to record column names.
+
+    ``_extra`` holds the first field past the header's last, and ``_line``
+    the line itself.
+    """
+    reader = spark.read.options(**FIELD_OPTIONS, header=True, encoding="UTF-8", multiLine=multi_line)
+    names = [name.lstrip("\ufeff").rstrip("\r") for name in reader.csv(path).columns]
+    columns = [_HEADER_NAMES.get(name, name) for name in names]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "_extra", "_line"]])
+    rows = reader.options(columnNameOfCorruptRecord="_line").schema(schema).csv(path)
+    # The reader keeps the line of every row but those that have just one field more.
+    fields = F.struct(*[qcol(c) for c in [*columns, "_extra"]])
+    return rows.withColumn("_line", F.coalesce("_line", F.to_csv(fields)))
 
 
 def _as_value(name: str):
@@ -71,11 +66,28 @@ def infer_types(text: DataFrame) -> T.StructType:
     return T.StructType(fields)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    multi_line: bool = False,
+    rejected: str | None = None,
+) -> DataFrame:
     """Typed rows of the CSV file(s) at ``path``; a missing path raises.
 
-    Values that do not fit a column of the given ``schema`` become NULL.
+    A line with more fields than the header, or with text that does not fit
+    its column's type, is written to the table ``rejected`` with the reason.
+    Without such a table the read fails at that line, so no value is lost.
     """
     text = read_csv_text(spark, path, multi_line)
-    schema = schema or infer_types(text)
-    return text.select(*[_as_value(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    schema = schema or infer_types(text.drop("_extra", "_line"))
+    typed = {f.name: to_type(_as_value(f.name), f.dataType) for f in schema.fields}
+    wrong = [F.when(_as_value(c).isNotNull() & v.isNull(), F.lit(f"wrong type in {c}")) for c, v in typed.items()]
+    reason = F.coalesce(F.when(F.col("_extra").isNotNull(), F.lit("too many fields")), *wrong)
+    if rejected is None:
+        checked = text.where(F.when(reason.isNull(), True).otherwise(F.raise_error(F.concat(reason, F.lit(": "), "_line"))))
+        return checked.select(*[v.alias(c) for c, v in typed.items()])
+    judged = checkpointed(text.withColumn("_reason", reason))
+    bad = judged.where("_reason is not null").select(F.col("_line").alias("line"), F.col("_reason").alias("reason"))
+    bad.write.mode("overwrite").parquet(rejected)
+    return judged.where("_reason is null").select(*[v.alias(c) for c, v in typed.items()])

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.functions.columns import any_missing
 from flowlens.operators import model as ML
+from flowlens.operators.flows import loaded_late
 from flowlens.plans.current_records import latest_versions
 from flowlens.schema import RECORD_COLUMNS
 from flowlens.sources.csv_lines import parse_lines, rejected_lines, typed_records
@@ -55,6 +56,18 @@ def result_corridor_year_counts(spark: SparkSession, out: str) -> DataFrame:
     return sinks.latest_by_key(spark.read.parquet(f"{out}/table"), ["origin", "destination", "year"])
 
 
+def start_late_arrivals(stream: DataFrame, out: str) -> StreamingQuery:
+    """Rows per movement year, and those loaded more than a year after its end."""
+    late = loaded_late(F.col("year"), F.col("ingested_at"))
+    counts = _present(stream, ["year"]).groupBy("year")
+    counts = counts.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late"))
+    return sinks.start_batches(counts, f"{out}/table", f"{out}/checkpoint")
+
+
+def result_late_arrivals(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.latest_by_key(spark.read.parquet(f"{out}/table"), ["year"])
+
+
 def start_distinct_records(stream: DataFrame, out: str) -> StreamingQuery:
     """Each distinct record once, when first seen."""
     distinct = stream.select(*RECORD_COLUMNS).dropDuplicates(list(RECORD_COLUMNS))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import quantiles as QT
 from flowlens.operators import ranking as R
+from flowlens.operators.quantiles import exact_quantiles
 from flowlens.sources.csv_lines import MISSING_TOKENS, parse_lines, rejected_lines, typed_records
 
 
@@ -102,3 +103,24 @@ def test_csv_table_against_python_csv(spark, sf001):
         assert row["origin"] == fields[1] and row["destination"] == fields[2] and row["reason"] == fields[4]
         assert row["id"] == (None if fields[0] is None else int(fields[0]))
         assert row["unemployment_origin"] == (None if fields[7] is None else float(fields[7]))
+
+
+def test_csv_lines_with_stray_quotes_and_many_fields(spark):
+    # Made-up upload lines.
+    rest = "10,20,1.5,2.5,9.0,10.0,100,200"
+    lines = ["header", f'1,A,B,2001,5" rain,{rest}', f"2,A,B,2001.0,family,{rest}", ",".join(['"a"'] * 20_000), "," * 200_000]
+    df = spark.createDataFrame([("f.csv", i + 1, l) for i, l in enumerate(lines)], "file_name string, line_no bigint, line string")
+    parsed = parse_lines(df)
+    good = {r["line_no"]: r for r in typed_records(parsed).collect()}
+    assert set(good) == {2, 3}
+    assert good[2]["reason"] == '5" rain' and good[3]["year"] == 2001
+    assert {r["line_no"] for r in rejected_lines(parsed).collect()} == {4, 5}
+
+
+def test_quantiles_narrow_by_rank(spark):
+    values = [float(i % 700) for i in range(3000)] + [float("inf"), 1e300, -1e300] + [5.0] * 2000
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    n, got = exact_quantiles(df, ["v"], [0.0, 0.1, 0.5, 0.9, 1.0], bins=16, max_band=8)["v"]
+    ordered = sorted(values)
+    want = [ordered[0], *[np.quantile(np.array(ordered[:-1] + [1e301]), p) for p in (0.1, 0.5, 0.9)], ordered[-1]]
+    assert n == len(values) and got == pytest.approx(want)

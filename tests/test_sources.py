@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowlens.sources.csv_files import read_csv
 from flowlens.sources.sql import sql_query
@@ -34,6 +36,22 @@ def test_read_csv_maps_header_tokens_and_types(spark):
     assert rows[2]["unemployment_origin"] is None
 
 
+def test_read_csv_keeps_lines_that_do_not_fit(spark):
+    # Made-up upload with a surplus field and a word in a numeric column.
+    folder = tempfile.mkdtemp(prefix="flowlens-test-csv-")
+    path = os.path.join(folder, "upload.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("a,b\n1,2\n3,4,5\nx,6\n7\n")
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
+    rejected = os.path.join(folder, "rejected")
+    good = read_csv(spark, path, schema, rejected=rejected)
+    assert sorted(map(tuple, good.collect())) == [(1, 2), (7, None)]
+    bad = {r["line"]: r["reason"] for r in spark.read.parquet(rejected).collect()}
+    assert bad == {"3,4,5": "too many fields", "x,6": "wrong type in a"}
+    with pytest.raises(Exception, match="too many fields|wrong type"):
+        read_csv(spark, path, schema).collect()
+
+
 def test_sql_query_over_a_view(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",)], "origin string")
     got = sql_query(df, "flows_view", "SELECT origin, count(*) AS n FROM flows_view GROUP BY origin ORDER BY n DESC")
