@@ -14,7 +14,7 @@ from flowlens.operators.split import split_sizes as compute_split_sizes
 from flowlens.plans import training_job as TJ
 from flowlens.queries.common import CLEAN_SQL, LABEL_SQL, clean_records, labelled_records, stored_clean_records
 from flowlens.schema import FEATURE_COLUMNS, RECORD_COLUMNS
-from flowlens.session import checkpointed, job_dir
+from flowlens.session import checkpointed, job_dir, scratch_dir
 from flowlens.sources.parquet_store import write_parquet
 from flowlens.sources.tables import read_requests
 
@@ -111,8 +111,7 @@ def robust_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_full(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel]:
-    inputs = _model_input(spark, data_dir)
-    stored = write_parquet(inputs, f"{job_dir(spark, 'model-input', data_dir)}/inputs")
+    stored = checkpointed(_model_input(spark, data_dir))
     return stored, ML.fit(stored, ML.classifier())
 
 
@@ -147,7 +146,7 @@ def in_sample_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def reason_only_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic model on reason alone; its probability per reason equals the
     reason's label rate."""
-    labelled = write_parquet(labelled_records(spark, data_dir), f"{job_dir(spark, 'reason-model', data_dir)}/labelled")
+    labelled = checkpointed(labelled_records(spark, data_dir))
     pipeline = ML.classifier(numeric=(), category="reason")
     model = ML.fit(labelled, pipeline)
     per_reason = labelled.groupBy("reason").agg(
@@ -158,10 +157,9 @@ def reason_only_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_test(spark: SparkSession, data_dir: str, name: str):
-    out = job_dir(spark, name, data_dir)
-    labelled = write_parquet(labelled_records(spark, data_dir), f"{out}/labelled")
-    train, test, sizes, _ = TJ.split_model_input(labelled, out)
-    return out, train, test, sizes
+    labelled = checkpointed(labelled_records(spark, data_dir))
+    train, test, sizes, _ = TJ.split_model_input(labelled, scratch_dir(spark, name))
+    return job_dir(spark, name, data_dir), train, test, sizes
 
 
 def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,9 +202,9 @@ ORIGINAL_FEATURES = ("unemployment_origin", "unemployment_destination", "educati
 def original_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate with the original feature vector; flags leakage
     when AUC or accuracy is perfect."""
-    out = job_dir(spark, "original-features", data_dir)
-    labelled = write_parquet(labelled_records(spark, data_dir), f"{out}/labelled")
-    train, test, sizes, _ = TJ.split_model_input(labelled, out, ORIGINAL_FEATURES)
+    labelled = checkpointed(labelled_records(spark, data_dir))
+    scratch = scratch_dir(spark, "original-features")
+    train, test, sizes, _ = TJ.split_model_input(labelled, scratch, ORIGINAL_FEATURES)
     model = ML.fit(train, ML.classifier(ORIGINAL_FEATURES, "reason", "label", scale_one_hot=True))
     ev = M.evaluation_row(ML.predict(model, test))
     leak = (ev["auc"] == 1.0) or (ev["accuracy"] == 1.0)

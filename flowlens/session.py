@@ -53,6 +53,13 @@ def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{root.rstrip('/')}/flowlens/jobs/{name}/{data}"
 
 
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for intermediate tables, deleted when the process ends."""
+    path = run_dir(spark, name)
+    delete_at_exit(spark, path)
+    return path
+
+
 def delete_tables(spark: SparkSession, paths: list[str]) -> None:
     """Delete intermediate tables that this process stored."""
     jvm = spark.sparkContext._jvm

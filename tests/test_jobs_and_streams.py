@@ -143,3 +143,51 @@ def test_stream_current_and_year_counts_restart(spark, deliveries):
     clean = distinct_records(record_view(raw(spark))).where("origin IS NOT NULL AND destination IS NOT NULL AND year IS NOT NULL")
     want = clean.groupBy("origin", "destination", "year").agg(F.count(F.lit(1)).alias("n"))
     assert multiset(SQ.result_corridor_year_counts(spark, out)) == multiset(want)
+
+
+def test_rerun_jobs_replace_their_outputs(spark):
+    from flowlens.queries import jobs, modelling
+    from tests.conftest import data_dir
+
+    data = data_dir("sf0.001")
+    first = modelling.store_labelled_records(spark, data)
+    n, files = first.count(), first.inputFiles()
+    second = modelling.store_labelled_records(spark, data)
+    assert second.count() == n and len(second.inputFiles()) == len(files)
+    assert {f.rpartition("/")[0] for f in files} == {f.rpartition("/")[0] for f in second.inputFiles()}
+    scored = jobs.score_requests_job(spark, data).where("probability is not null")
+    assert scored.where("probability <= 0 or probability >= 1").isEmpty() and not scored.isEmpty()
+
+
+def test_late_arrivals_stream_equals_the_batch_query(spark):
+    from flowlens.queries import flows, streams
+    from tests.conftest import data_dir
+
+    data = data_dir("sf0.001")
+    want = flows.late_arrivals_by_year(spark, data).select("year", "n_rows", "n_late")
+    got = streams.stream_late_arrivals(spark, data).select("year", "n_rows", "n_late")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_history_ends_with_the_current_records(spark):
+    from flowlens.queries import jobs
+    from tests.conftest import data_dir
+
+    data = data_dir("sf0.001")
+    history = jobs.record_history(spark, data)
+    open_ended = history.where("valid_to is null").drop("version", "valid_from", "valid_to")
+    current = jobs.current_records(spark, data).select(open_ended.columns)
+    assert open_ended.count() == current.count() == open_ended.intersectAll(current).count()
+
+
+def test_one_hot_plan_does_not_grow_with_categories(spark):
+    from flowlens.operators import model as ML
+
+    def plan(n: int) -> tuple[int, list]:
+        df = spark.range(n).selectExpr("concat('r', id) as reason")
+        hot = ML.one_hot_array(ML.category_indexer("reason", "_i").fit(df), df)
+        return len(hot._jdf.queryExecution().optimizedPlan().toString()), hot.limit(3).collect()
+
+    small, _ = plan(5)
+    large, rows = plan(5000)
+    assert large < small + 100 and all(len(r["one_hot"]) == 5000 and sum(r["one_hot"]) == 1 for r in rows)
