@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 
 
 def text_column(docs: DataFrame, text: str) -> F.Column:
