@@ -177,7 +177,7 @@ def test_history_ends_with_the_current_records(spark):
     history = jobs.record_history(spark, data)
     open_ended = history.where("valid_to is null").drop("version", "valid_from", "valid_to")
     current = jobs.current_records(spark, data).select(open_ended.columns)
-    assert open_ended.count() == current.count() == open_ended.intersectAll(current).count()
+    assert sorted(map(str, open_ended.collect())) == sorted(map(str, current.collect()))
 
 
 def test_one_hot_plan_does_not_grow_with_categories(spark):
