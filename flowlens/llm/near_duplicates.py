@@ -8,10 +8,16 @@ part. A node with few documents compares them all on their full sets.
 
 Documents with equal sets take part as one, so copies cost nothing. A node
 never sends out its pairs, only as many links as join what belongs together.
+
+Where very many documents are nearly alike, no choice divides them. Comparing
+each with a few common ones connects most. What is still apart meets all others
+that agree with it in several tokens at once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +31,9 @@ from flowlens.session import checkpointed
 TOKENS = 64
 # Below the roots: more children than one over the similarity, so that pairs survive.
 FURTHER_BRANCHES = 2
+# In crowds: how often documents choose again, and how many tokens at once.
+CROWD_CHOICES = 24
+CROWD_TOKENS = 6
 RESULTS = ("n_shingles", "component_id", "kept")
 
 
@@ -85,17 +94,19 @@ def hand_on(members: DataFrame, branches: int) -> DataFrame:
     )
 
 
-def small_nodes(sets: DataFrame, node_size: int, trees: int, branches: int, depth: int) -> DataFrame:
+def small_nodes(
+    sets: DataFrame, node_size: int, trees: int, branches: int, depth: int
+) -> tuple[DataFrame, DataFrame | None]:
     """(node, id) rows of the nodes to compare: two to ``node_size`` documents each.
 
     Larger nodes choose again. Where a choice hardly divides a node, or after
-    ``depth`` choices, its documents are nearly all alike. They are dealt to
-    several nodes, and some of them, the pivots, go to every one, so that
-    what is alike stays connected.
+    ``depth`` choices, its documents are a crowd. They are dealt to several
+    nodes, and some of them, the pivots, go to every one, which connects what
+    is alike. The ids of all crowds are returned too, if there are any.
     """
     roots = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(trees - 1).cast("long")))
     members = sets.select("id", "tokens", F.lit(None).cast("long").alias("n"), roots.alias("node"))
-    found = []
+    found, crowds = [], []
     for level in range(depth):
         children = checkpointed(hand_on(members, FURTHER_BRANCHES if level else branches))
         sizes = checkpointed(
@@ -111,14 +122,13 @@ def small_nodes(sets: DataFrame, node_size: int, trees: int, branches: int, dept
         found.append(rows.join(sizes.where(small).select("node"), "node"))
         if sizes.where(~small).isEmpty():
             break
-        found.append(deal_out(rows.join(sizes.where(~small & alike).select("node", "n"), "node"), node_size))
+        crowds.append(rows.join(sizes.where(~small & alike).select("node", "n"), "node"))
+        found.append(deal_out(crowds[-1], node_size))
         members = rows.join(sizes.where(~small & ~alike).select("node", "n"), "node").join(
             sets.select("id", "tokens"), "id"
         )
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+    crowded = checkpointed(reduce(DataFrame.unionByName, crowds).select("id").distinct()) if crowds else None
+    return reduce(DataFrame.unionByName, found), None if crowded is None or crowded.isEmpty() else crowded
 
 
 def deal_out(crowd: DataFrame, node_size: int) -> DataFrame:
@@ -130,15 +140,64 @@ def deal_out(crowd: DataFrame, node_size: int) -> DataFrame:
     return crowd.withColumn("group", F.explode(target)).select(F.xxhash64("node", "group").alias("node"), "id")
 
 
-def node_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def nodes_of_crowds(crowds: DataFrame, node_size: int) -> DataFrame:
+    """(node, id, component) rows that compare what is not connected yet.
+
+    ``crowds`` has (id, tokens, component) rows. Documents that agree in
+    several tokens at once form a node, unless all are one component already.
+    A node's largest component needs no comparison within itself, only with
+    the documents apart from it. Of nodes above ``node_size``, every block of
+    those meets every block of the node, so no pair is left out.
+    """
+    places = F.sequence(F.lit(0), F.lit(CROWD_TOKENS - 1))
+    chosen = F.transform(
+        places, lambda i: F.get("tokens", F.pmod(F.col("choice") * 11 + i * (F.col("choice") * 2 + 1), F.lit(TOKENS)))
+    )
+    rows = checkpointed(
+        crowds.withColumn("choice", F.explode(F.sequence(F.lit(0), F.lit(CROWD_CHOICES - 1)))).select(
+            F.xxhash64("choice", chosen).alias("node"), "id", "component"
+        )
+    )
+    nodes = checkpointed(
+        rows.groupBy("node", "component")
+        .agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(id))").alias("who"))
+        .groupBy("node")
+        .agg(
+            F.sum("n").alias("n"),
+            F.max("n").alias("most"),
+            F.max_by("component", "n").alias("main"),
+            F.expr("bit_xor(who)").alias("who"),
+        )
+        .where("most < n")
+        .dropDuplicates(["n", "who"])  # nodes with the same documents need one comparison
+    )
+    fits = F.col("n") <= node_size
+    blocks = F.when(fits, 1).otherwise(F.ceil(F.col("n") * 2 / node_size))
+    apart = F.when(fits, 1).otherwise(F.ceil((F.col("n") - F.col("most")) * 2 / node_size))
+    every = F.transform(F.sequence(F.lit(0).cast("long"), apart - 1), lambda i: F.struct(i.alias("a"), F.col("b").alias("b")))
+    as_apart = F.transform(
+        F.sequence(F.lit(0).cast("long"), blocks - 1),
+        lambda i: F.struct(F.pmod(F.xxhash64("node", "id"), apart).alias("a"), i.alias("b")),
+    )
+    met = F.when(F.col("component") == F.col("main"), every).otherwise(F.array_union(every, as_apart))
+    return (
+        rows.join(nodes, "node")
+        .withColumn("b", F.pmod(F.xxhash64("id", "node"), blocks))
+        .withColumn("met", F.explode(met))
+        .select(F.xxhash64("node", "met.a", "met.b").alias("node"), "id", "component")
+    )
+
+
+def node_links(sets: list[np.ndarray], percent: int, known: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all sets which similar pairs connect.
 
-    Sets already connected are not compared again. Tokens rule out pairs that
-    are far from similar; full sets decide about the others.
+    Sets already connected, here or by an equal number in ``known``, are not
+    compared again. Tokens rule out pairs that are far from similar; full sets
+    decide about the others.
     """
     tokens = np.stack([minwise_tokens(s) for s in sets])
     size = np.array([len(s) for s in sets])
-    group = np.arange(len(sets))
+    group = np.unique(known, return_inverse=True)[1]
     links = []
     least = TOKENS * (percent / 100 - 0.3)
     for i in range(len(sets) - 1):
@@ -162,10 +221,12 @@ def compare_nodes(length: int, percent: int):
         node = rows["node"].to_numpy()
         order = np.argsort(node, kind="stable")
         ids = rows["id"].to_numpy()
+        known = rows["component"].to_numpy()
         sets = shingle_sets(rows["text"], length)
         found = []
         for members in np.split(order, np.flatnonzero(np.diff(node[order])) + 1):
-            found += [(ids[members[a]], ids[members[b]]) for a, b in node_links([sets[m] for m in members], percent)]
+            links = node_links([sets[m] for m in members], percent, known[members])
+            found += [(ids[members[a]], ids[members[b]]) for a, b in links]
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -192,7 +253,8 @@ def near_duplicates(
     repeat an id get the same result.
 
     Two sets of similarity s miss each other in all trees with probability
-    (1 - s) ** (trees * branches) where nodes are small: 3e-6 at 0.8.
+    (1 - s) ** (trees * branches) where nodes are small: 3e-6 at 0.8. In crowds
+    it is about (1 - s ** 6) ** 24: 7e-4 at 0.8, 1e-5 at 0.85.
     """
     spark = docs.sparkSession
     docs = without(docs, *RESULTS)
@@ -205,15 +267,23 @@ def near_duplicates(
         described.drop("tokens").join(classes, ["set_key", "n_shingles"], "left").select("id", "n_shingles", "class_id")
     )
     sets = described.join(classed.where("id = class_id").select("id"), "id", "left_semi").dropDuplicates(["id"])
-    nodes = checkpointed(small_nodes(sets, node_size, trees, branches, depth))
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), nodes.count() // 2000)
-    links = (
-        nodes.join(texts.dropDuplicates(["id"]), "id")
-        .withColumn("shard", F.pmod("node", F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(compare_nodes(shingle, percent), "a long, b long")
-    )
-    reached = components(links)
+
+    def links(nodes: DataFrame) -> DataFrame:
+        nodes = checkpointed(nodes)
+        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), nodes.count() // 2000)
+        return (
+            nodes.join(texts.dropDuplicates(["id"]), "id")
+            .withColumn("shard", F.pmod("node", F.lit(shards)))
+            .groupBy("shard")
+            .applyInArrow(compare_nodes(shingle, percent), "a long, b long")
+        )
+
+    nodes, crowded = small_nodes(sets, node_size, trees, branches, depth)
+    reached = components(links(nodes.withColumn("component", F.col("id"))))
+    if crowded is not None:
+        crowds = sets.join(crowded, "id").join(reached.withColumnRenamed("node", "id"), "id", "left")
+        crowds = crowds.select("id", "tokens", F.coalesce("component", "id").alias("component"))
+        reached = components(reached.union(links(nodes_of_crowds(crowds, node_size))))
     result = (
         classed.join(reached, classed["class_id"] == reached["node"], "left")
         .select(

@@ -115,6 +115,16 @@ def test_near_duplicates(docs, texts, node_size):
     assert all(got[i]["kept"] == (group[i] == i) for i in range(len(texts)))
 
 
+def test_near_duplicates_among_documents_that_share_most_of_their_text(spark):
+    rng = random.Random(5)
+    shared = [f"s{i}" for i in range(160)]
+    texts = [[*shared, *(f"w{rng.random()}" for _ in range(44))] for _ in range(600)]
+    copies = [[*t[:40], f"x{i}", *t[41:190], f"y{i}", *t[191:]] for i, t in enumerate(texts[:150])]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts + copies)]
+    got = by_id(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), node_size=64))
+    assert [got[i]["component_id"] for i in range(750)] == [*range(600), *range(150)]
+
+
 def test_contamination(spark, docs, texts):
     items = [(1, " ".join(texts[3].split()[5:30])), (2, "Changed"), (3, None), (4, "?!"), (5, "never there at all")]
     items = spark.createDataFrame(items, "item_id int, text string")
