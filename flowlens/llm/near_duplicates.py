@@ -271,8 +271,9 @@ def near_duplicates(
     def links(nodes: DataFrame) -> DataFrame:
         nodes = checkpointed(nodes)
         shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), nodes.count() // 2000)
+        wanted = texts.join(nodes.select("id"), "id", "left_semi").dropDuplicates(["id"])
         return (
-            nodes.join(texts.dropDuplicates(["id"]), "id")
+            nodes.join(wanted, "id")
             .withColumn("shard", F.pmod("node", F.lit(shards)))
             .groupBy("shard")
             .applyInArrow(compare_nodes(shingle, percent), "a long, b long")
