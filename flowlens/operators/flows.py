@@ -196,3 +196,33 @@ def late_arrivals(df: DataFrame, year: str = "year", loaded: str = "ingested_at"
             "max_lag_days",
         )
     )
+
+
+def yearly_forecast(counts: DataFrame, keys: Sequence[str], year: str = "year", n: str = "n") -> DataFrame:
+    """Next year's count per key from the line through its last ten years.
+
+    ``counts`` has one row per key and year; absent years count 0. ``backtest``
+    is what the ten years before the latest one foretold for it. Keys without
+    a row in the last ten years are left out.
+    """
+    latest = counts.agg(F.max(year)).first()[0]
+    age = F.lit(latest) - qcol(year)
+    recent = counts.where(age <= 10)
+
+    def total(weight: Column, first_age: int) -> Column:
+        return F.sum(F.when(age.between(first_age, first_age + 9), weight * qcol(n)).otherwise(0))
+
+    # Least squares over ten equal steps: slope and next value are weighted sums.
+    sums = recent.groupBy(*[qcol(k) for k in keys]).agg(
+        F.sum(F.when(age == 0, qcol(n)).otherwise(0)).alias("n_last"),
+        (total(9 - 2 * age, 0) / 165).alias("slope"),
+        (total(6 - age, 0) / 15).alias("forecast"),
+        (total(7 - age, 1) / 15).alias("backtest"),
+        F.min(age).alias("_age"),
+    )
+    return sums.where("_age < 10").select(
+        *[qcol(k) for k in keys],
+        "n_last",
+        F.round("slope", 3).alias("slope"),
+        *(F.round(F.greatest(F.col(c), F.lit(0.0)), 3).alias(c) for c in ("forecast", "backtest")),
+    )

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.labels import success_label
 from flowlens.operators import countries as C
+from flowlens.operators.flows import yearly_forecast
 from flowlens.queries.common import CLEAN_SQL, LABEL_SQL, clean_records, raw_records
+from flowlens.session import checkpointed
 from flowlens.sources.tables import read_country_profiles
 
 
@@ -107,3 +109,32 @@ SELECT country_code, CAST(sum(o) AS BIGINT) AS outbound, CAST(sum(i) AS BIGINT)
 FROM r LEFT JOIN lookup ON norm = {_norm_sql("name")}
 GROUP BY country_code
 """
+
+
+def corridor_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corridor's records in the coming year, from the trend of its last ten."""
+    clean = clean_records(spark, data_dir).where("year is not null")
+    corridors = clean.groupBy("origin", "destination", "year").agg(F.count(F.lit(1)).alias("_n"))
+    mapped = C.map_corridors(corridors, C.country_lookup(read_country_profiles(spark, data_dir)))
+    known = mapped.where("origin_code is not null and destination_code is not null")
+    yearly = known.groupBy("origin_code", "destination_code", "year").agg(F.sum("_n").alias("n"))
+    return yearly_forecast(checkpointed(yearly), ["origin_code", "destination_code"])
+
+
+CORRIDOR_FORECAST_SQL = f"""
+WITH {_LOOKUP_SQL},
+     c AS ({CLEAN_SQL}),
+     m AS (SELECT o.country_code AS origin_code, d.country_code AS destination_code, year, count(*) AS n
+           FROM c JOIN lookup o ON o.norm = {_norm_sql("c.origin")} JOIN lookup d ON d.norm = {_norm_sql("c.destination")}
+           WHERE year IS NOT NULL GROUP BY ALL),
+     y AS (SELECT max(year) AS latest FROM m),
+     k AS (SELECT DISTINCT origin_code, destination_code, latest FROM m, y WHERE year > latest - 10),
+     g AS (SELECT k.*, t.x, coalesce(m.n, 0) AS n
+           FROM k CROSS JOIN range(-10, 1) AS t(x)
+           LEFT JOIN m ON m.origin_code = k.origin_code AND m.destination_code = k.destination_code AND m.year = latest + t.x)
+SELECT origin_code, destination_code, CAST(sum(n) FILTER (x = 0) AS BIGINT) AS n_last,
+       round(regr_slope(n, x) FILTER (x > -10), 3) AS slope,
+       round(greatest(0, regr_intercept(n, x - 1) FILTER (x > -10)), 3) AS forecast,
+       round(greatest(0, regr_intercept(n, x) FILTER (x < 0)), 3) AS backtest
+FROM g GROUP BY origin_code, destination_code
+"""

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import metrics as M
 from flowlens.operators import model as ML
+from flowlens.operators.drift import feature_drift
 from flowlens.operators.split import shuffle_index as hash_shuffle_index
 from flowlens.operators.split import split_sizes as compute_split_sizes
 from flowlens.plans import training_job as TJ
 from flowlens.queries.common import CLEAN_SQL, LABEL_SQL, clean_records, labelled_records, stored_clean_records
-from flowlens.schema import FEATURE_COLUMNS, RECORD_COLUMNS
+from flowlens.schema import CATEGORY_COLUMN, FEATURE_COLUMNS, RECORD_COLUMNS
 from flowlens.session import checkpointed, job_dir, scratch_dir
 from flowlens.sources.parquet_store import write_parquet
 from flowlens.sources.tables import read_requests
@@ -225,3 +226,29 @@ def stored_model(spark: SparkSession, data_dir: str) -> str:
     if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         training_job(spark, data_dir)
     return path
+
+
+def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the requests' features have moved from the records that the model learns from."""
+    return feature_drift(clean_records(spark, data_dir), read_requests(spark, data_dir), FEATURE_COLUMNS, [CATEGORY_COLUMN])
+
+
+def _drift_sql(c: str) -> str:
+    value = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c.startswith("education") else c
+    gap = "0.5 * sum(abs(a - b))" if c == CATEGORY_COLUMN else "max(abs(up_to_a - up_to_b))"
+    return f"""
+SELECT '{c}' AS feature, * FROM (
+  WITH v AS (SELECT {value} AS v, 1 AS r, 0 AS q FROM clean UNION ALL SELECT {value}, 0, 1 FROM scoring_requests),
+       t AS (SELECT coalesce(sum(r) FILTER (v IS NOT NULL), 0) AS n_r, coalesce(sum(q) FILTER (v IS NOT NULL), 0) AS n_q,
+                    coalesce(sum(r), 0) AS all_r, coalesce(sum(q), 0) AS all_q FROM v),
+       s AS (SELECT v, sum(r) / nullif(any_value(n_r), 0) AS a, sum(q) / nullif(any_value(n_q), 0) AS b
+             FROM v, t WHERE v IS NOT NULL GROUP BY v),
+       u AS (SELECT a, b, sum(a) OVER (ORDER BY v) AS up_to_a, sum(b) OVER (ORDER BY v) AS up_to_b FROM s)
+  SELECT CAST(n_r AS BIGINT) AS n_records, CAST(n_q AS BIGINT) AS n_requests,
+         coalesce(100.0 * (all_r - n_r) / nullif(all_r, 0), 0) AS pct_missing_records,
+         coalesce(100.0 * (all_q - n_q) / nullif(all_q, 0), 0) AS pct_missing_requests,
+         (SELECT {gap} FROM u) AS drift
+  FROM t)"""
+
+
+SCORING_DRIFT_SQL = f"WITH clean AS ({CLEAN_SQL})" + " UNION ALL ".join(map(_drift_sql, [*FEATURE_COLUMNS, CATEGORY_COLUMN]))
