@@ -13,12 +13,11 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.llm.layout import without
+from flowlens.llm.layout import small, without
 from flowlens.session import checkpointed
 
 # Everything in ASCII that is neither a letter nor a digit separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BROADCAST_ROWS = 1_000_000
 RESULTS = ("n_words", "n_hit", "items", "contaminated")
 
 
@@ -28,11 +27,6 @@ def split_terms(text: Column) -> Column:
     return F.split(F.coalesce(lower, F.lit("")), SEPARATORS)
 
 
-def small(table: DataFrame) -> DataFrame:
-    """Broadcast a stored table if its rows are few; otherwise a join shuffles."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def item_terms(items: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """(item, place, term, n_terms): the words of every test item that has any."""
     terms = F.filter(split_terms(items[text_column]), lambda t: t != "")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PART_BYTES = 4 << 20
+BROADCAST_ROWS = 1_000_000
 
 
 def text_column(docs: DataFrame, text: str) -> F.Column:
@@ -27,3 +28,8 @@ def without(docs: DataFrame, *names: str) -> DataFrame:
     """The table without columns that a result column of the same name replaces."""
     taken = {n.lower() for n in names}
     return docs.select(*[docs[f"`{c}`"] for c in docs.columns if c.lower() not in taken])
+
+
+def small(table: DataFrame) -> DataFrame:
+    """Broadcast a stored table of a few numbers a row if its rows are few; otherwise a join shuffles."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

@@ -4,7 +4,9 @@ A document is its set of word shingles, and a row of minwise tokens stands
 for the set. Starting from a few independent trees, every node picks some
 positions of that row and hands each document on to the child that its token
 there names. Similar documents share most tokens and keep meeting; others
-part. A node with few documents compares them all on their full sets.
+part. A node with few documents compares them all: first by one byte of each
+token, which leaves small clusters of likely duplicates, then by full sets.
+Most nodes find the same clusters, so a text is sent to few places.
 
 Documents with equal sets take part as one, so copies cost nothing. A node
 never sends out its pairs, only as many links as join what belongs together.
@@ -20,18 +22,20 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.components import components
-from flowlens.llm.layout import without
-from flowlens.llm.words import LOWER_ASCII, Texts, range_hashes, seeds, slices, split_words
+from flowlens.llm.layout import small, without
+from flowlens.llm.words import LOWER_ASCII, Texts, mix, range_hashes, seeds, slices, split_words
 from flowlens.session import checkpointed
 
 TOKENS = 64
 # Below the roots: more children than one over the similarity, so that pairs survive.
 FURTHER_BRANCHES = 2
-# In crowds: how often documents choose again, and how many tokens at once.
+# In how many of its crowds a document is dealt out; a second look at all crowds finds what that leaves apart.
+CROWDS_EACH = 3
+# In that second look: how often documents choose again, and how many tokens at once.
 CROWD_CHOICES = 24
 CROWD_TOKENS = 6
 RESULTS = ("n_shingles", "component_id", "kept")
@@ -62,11 +66,17 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
     return ((shingles[None, :] * seeds(TOKENS, 6)[:, None]).min(axis=1) >> np.uint64(32)).astype(np.uint32)
 
 
+def least_agreement(percent: int) -> float:
+    """How many tokens sets of that similarity share at least, but for chances below 1e-7."""
+    return TOKENS * (percent / 100 - 0.3)
+
+
 def describe_sets(length: int):
     def describe(batches):
         for batch in (part for whole in batches for part in slices(whole, 1)):
             sets = shingle_sets(batch.column(1), length)
             tokens = [minwise_tokens(s).view(np.int32) if len(s) else None for s in sets]
+            sketches = [None if t is None else t.astype(np.uint8).tobytes() for t in tokens]
             keys = [int(np.bitwise_xor.reduce(s * seeds(1, 7)[0] ^ (s >> np.uint64(29)))) if len(s) else 0 for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -74,8 +84,9 @@ def describe_sets(length: int):
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(np.array(keys, np.uint64).view(np.int64)),
                     pa.array(tokens, pa.list_(pa.int32())),
+                    pa.array(sketches, pa.binary()),
                 ],
-                ["id", "n_shingles", "set_key", "tokens"],
+                ["id", "n_shingles", "set_key", "tokens", "sketch"],
             )
 
     return describe
@@ -100,8 +111,8 @@ def small_nodes(
     """(node, id) rows of the nodes to compare: two to ``node_size`` documents each.
 
     Larger nodes choose again. Where a choice hardly divides a node, or after
-    ``depth`` choices, its documents are a crowd. They are dealt to several
-    nodes, and some of them, the pivots, go to every one, which connects what
+    ``depth`` choices, its documents are a crowd. Crowds are dealt to several
+    nodes each, and some documents, the pivots, go to every one, which connects what
     is alike. The ids of all crowds are returned too, if there are any.
     """
     roots = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(trees - 1).cast("long")))
@@ -117,18 +128,23 @@ def small_nodes(
             .agg(F.min("node").alias("node"), F.max("above").alias("above"))
         )
         rows = children.select("node", "id")
-        small = F.col("n") <= node_size
+        fits = F.col("n") <= node_size
         alike = F.lit(True) if level == depth - 1 else F.coalesce(F.col("n") * 2 > F.col("above"), F.lit(False))
-        found.append(rows.join(sizes.where(small).select("node"), "node"))
-        if sizes.where(~small).isEmpty():
+        found.append(rows.join(sizes.where(fits).select("node"), "node"))
+        if sizes.where(~fits).isEmpty():
             break
-        crowds.append(rows.join(sizes.where(~small & alike).select("node", "n"), "node"))
-        found.append(deal_out(crowds[-1], node_size))
-        members = rows.join(sizes.where(~small & ~alike).select("node", "n"), "node").join(
+        crowds.append(rows.join(sizes.where(~fits & alike).select("node", "n"), "node"))
+        members = rows.join(sizes.where(~fits & ~alike).select("node", "n"), "node").join(
             sets.select("id", "tokens"), "id"
         )
-    crowded = checkpointed(reduce(DataFrame.unionByName, crowds).select("id").distinct()) if crowds else None
-    return reduce(DataFrame.unionByName, found), None if crowded is None or crowded.isEmpty() else crowded
+    if crowds:
+        largest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), "node"))
+        crowd = reduce(DataFrame.unionByName, crowds).withColumn("rank", largest)
+        crowd = checkpointed(crowd.where(F.col("rank") <= CROWDS_EACH).drop("rank"))
+        if not crowd.isEmpty():
+            nodes = reduce(DataFrame.unionByName, [*found, deal_out(crowd, node_size)])
+            return nodes, checkpointed(crowd.select("id").distinct())
+    return reduce(DataFrame.unionByName, found), None
 
 
 def deal_out(crowd: DataFrame, node_size: int) -> DataFrame:
@@ -188,6 +204,44 @@ def nodes_of_crowds(crowds: DataFrame, node_size: int) -> DataFrame:
     )
 
 
+def likely_clusters(sketches: np.ndarray, size: np.ndarray, known: np.ndarray, percent: int) -> np.ndarray:
+    """Per member of a node the number of its cluster.
+
+    Members that may be similar, and are not connected by an equal number in
+    ``known``, are in one cluster.
+    """
+    cluster = np.arange(len(size))
+    least = least_agreement(percent)
+    for i in range(len(size) - 1):
+        rest = np.flatnonzero((cluster[i + 1 :] != cluster[i]) & (known[i + 1 :] != known[i])) + i + 1
+        rest = rest[100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i])]
+        rest = rest[(sketches[rest] == sketches[i]).sum(axis=1) >= least]
+        if len(rest):
+            cluster[np.isin(cluster, cluster[rest])] = cluster[i]
+    return cluster
+
+
+def divide_nodes(percent: int):
+    """Replace nodes by their clusters of two or more; equal clusters get equal numbers."""
+
+    def divide(rows: pa.Table) -> pa.Table:
+        node, ids, known, size = (rows[c].to_numpy() for c in ("node", "id", "component", "n_shingles"))
+        sketches = Texts.of(rows["sketch"]).data.reshape(-1, TOKENS)
+        order = np.argsort(node, kind="stable")
+        cluster = np.empty(len(order), np.int64)
+        first = 0
+        for members in np.split(order, np.flatnonzero(np.diff(node[order])) + 1):
+            cluster[members] = first + likely_clusters(sketches[members], size[members], known[members], percent)
+            first += len(members)
+        number = np.zeros(first, np.uint64)
+        np.bitwise_xor.at(number, cluster, mix(ids.view(np.uint64) + seeds(1, 8)[0]))
+        several = np.bincount(cluster, minlength=first)[cluster] > 1
+        named = number[cluster].view(np.int64)
+        return pa.table({"node": named[several], "id": ids[several], "component": known[several]})
+
+    return divide
+
+
 def node_links(sets: list[np.ndarray], percent: int, known: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all sets which similar pairs connect.
 
@@ -199,7 +253,7 @@ def node_links(sets: list[np.ndarray], percent: int, known: np.ndarray) -> list[
     size = np.array([len(s) for s in sets])
     group = np.unique(known, return_inverse=True)[1]
     links = []
-    least = TOKENS * (percent / 100 - 0.3)
+    least = least_agreement(percent)
     for i in range(len(sets) - 1):
         rest = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
         rest = rest[100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i])]
@@ -260,23 +314,32 @@ def near_duplicates(
     docs = without(docs, *RESULTS)
     texts = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"))
     described = checkpointed(
-        texts.mapInArrow(describe_sets(shingle), "id long, n_shingles long, set_key long, tokens array<int>")
+        texts.mapInArrow(
+            describe_sets(shingle), "id long, n_shingles long, set_key long, tokens array<int>, sketch binary"
+        )
     )
     classes = described.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("id").alias("class_id"))
     classed = checkpointed(
-        described.drop("tokens").join(classes, ["set_key", "n_shingles"], "left").select("id", "n_shingles", "class_id")
+        described.drop("tokens", "sketch").join(classes, ["set_key", "n_shingles"], "left").select("id", "n_shingles", "class_id")
     )
     sets = described.join(classed.where("id = class_id").select("id"), "id", "left_semi").dropDuplicates(["id"])
 
+    def in_shards(rows: DataFrame, shards: int) -> GroupedData:
+        """Group whole nodes, in ``shards`` groups or one per shuffle partition."""
+        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shards)
+        return rows.withColumn("shard", F.pmod("node", F.lit(shards))).groupBy("shard")
+
     def links(nodes: DataFrame) -> DataFrame:
         nodes = checkpointed(nodes)
-        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), nodes.count() // 2000)
-        wanted = texts.join(nodes.select("id"), "id", "left_semi").dropDuplicates(["id"])
-        return (
-            nodes.join(wanted, "id")
-            .withColumn("shard", F.pmod("node", F.lit(shards)))
-            .groupBy("shard")
-            .applyInArrow(compare_nodes(shingle, percent), "a long, b long")
+        sketched = nodes.join(sets.select("id", "n_shingles", "sketch"), "id")
+        clusters = in_shards(sketched, nodes.count() // 20000).applyInArrow(
+            divide_nodes(percent), "node long, id long, component long"
+        )
+        clusters = checkpointed(clusters.distinct())
+        wanted = small(checkpointed(clusters.select("id").distinct()))  # spares most texts the shuffle
+        wanted = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
+        return in_shards(clusters.join(wanted, "id"), clusters.count() // 2000).applyInArrow(
+            compare_nodes(shingle, percent), "a long, b long"
         )
 
     nodes, crowded = small_nodes(sets, node_size, trees, branches, depth)
