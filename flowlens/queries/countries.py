@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from flowlens.functions.labels import success_label
 from flowlens.operators import countries as C
 from flowlens.operators.flows import yearly_forecast
+from flowlens.plans.standardize_job import standardized_records_job as standardize
 from flowlens.queries.common import CLEAN_SQL, LABEL_SQL, clean_records, raw_records
-from flowlens.session import checkpointed
-from flowlens.sources.tables import read_country_profiles
+from flowlens.session import checkpointed, job_dir
+from flowlens.sources.tables import read_country_profiles, record_view
 
 
 def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +139,24 @@ SELECT origin_code, destination_code, CAST(sum(n) FILTER (x = 0) AS BIGINT) AS n
        round(greatest(0, regr_intercept(n, x) FILTER (x < 0)), 3) AS backtest
 FROM g GROUP BY origin_code, destination_code
 """
+
+
+def standardized_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct records with country codes and uniform reasons instead of raw spellings."""
+    records = record_view(raw_records(spark, data_dir))
+    out = job_dir(spark, "standardized_records_job", data_dir)
+    return standardize(records, read_country_profiles(spark, data_dir), out)[0]
+
+
+STANDARDIZED_RECORDS_JOB_SQL = f"""
+WITH {_LOOKUP_SQL}
+SELECT DISTINCT id, o.country_code AS origin, d.country_code AS destination, year,
+       {_norm_sql("reason")} AS reason, gdp_origin, gdp_destination,
+       CASE WHEN NOT isnan(unemployment_origin) THEN unemployment_origin END AS unemployment_origin,
+       CASE WHEN NOT isnan(unemployment_destination) THEN unemployment_destination END AS unemployment_destination,
+       CASE WHEN NOT isnan(education_origin) THEN education_origin END AS education_origin,
+       CASE WHEN NOT isnan(education_destination) THEN education_destination END AS education_destination,
+       population_origin, population_destination
+FROM migration_records r LEFT JOIN lookup o ON o.norm = {_norm_sql("r.origin")}
+                         LEFT JOIN lookup d ON d.norm = {_norm_sql("r.destination")}
+"""

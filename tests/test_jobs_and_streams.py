@@ -13,6 +13,7 @@ from flowlens.operators.quality import distinct_records
 from flowlens.plans import current_records as CR
 from flowlens.plans.quality_job import quality_job
 from flowlens.plans.scoring_job import score_requests_job
+from flowlens.plans.standardize_job import standardized_records_job
 from flowlens.plans.training_job import training_job
 from flowlens.schema import RAW_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 from flowlens.sources.quarantine import read_quarantine, write_quarantine
@@ -191,3 +192,25 @@ def test_one_hot_plan_does_not_grow_with_categories(spark):
     small, _ = plan(5)
     large, rows = plan(5000)
     assert large < small + 100 and all(len(r["one_hot"]) == 5000 and sum(r["one_hot"]) == 1 for r in rows)
+
+
+def test_standardized_records_ignore_spelling(spark):
+    # Country names and codes are made up for this test.
+    profiles = spark.createDataFrame(
+        [("ARD", "Ardén", "North", ["Arden"]), ("BEL", "Belmar", "South", None)],
+        "country_code string, country_name string, region string, aliases array<string>",
+    )
+    rest = (1, 2, float("nan"), 1.0, 2.0, None, 5, 6)
+    rows = [
+        (1, "Ardén", "belmar ", 2001, "Work", *rest),
+        (1, "Arde\u0301n", "BEL", 2001, "work ", *rest),
+        (1, "ARDEN", "Belmar", 2001, "WORK", *rest),
+        (2, "Nowhere", "Nowhere", None, None, *rest),
+    ]
+    out = scratch()
+    for _ in range(2):
+        records, unknown = standardized_records_job(spark.createDataFrame(rows, RECORD_SCHEMA), profiles, out)
+    rest = (1, 2, None, 1.0, 2.0, None, 5, 6)
+    expected = {(1, "ARD", "BEL", 2001, "work", *rest), (2, None, None, None, None, *rest)}
+    assert records.count() == 2 and {tuple(r) for r in records.collect()} == expected
+    assert [tuple(r) for r in unknown.collect()] == [("Nowhere", 2)]
