@@ -1,5 +1,5 @@
-"""Composite jobs run over a data folder, each writing under a fresh run
-folder in the session's shared checkpoint folder."""
+"""Composite jobs run over a data folder. Each has one output folder per data
+folder, in the session's shared checkpoint folder, and replaces its contents."""
 
 from __future__ import annotations
 
