@@ -35,13 +35,15 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 RESULTS = (*COUNTS[:5], "base_failed", "distance", "kept")
 REPEAT_WINDOW = 8
 # Statistics that enter the distance, each with the least standard deviation
-# that counts as one: differences below it are no sign of bad text.
+# that counts as one: differences below it are no sign of bad text. Repetition
+# has a share of 1 at most, and repeated words what the base rules let pass, so
+# only small deviations let either reach the limit by itself.
 STATISTICS = {
     "ln(n_words + 1)": 0.7,
     "word_chars / greatest(n_words, 1)": 0.5,
     "sqrt(n_symbols / greatest(word_chars, 1))": 0.06,
-    "sqrt(n_dup_lines / greatest(n_lines, 1))": 0.2,
-    "sqrt(n_repeat_words / greatest(n_words, 1))": 0.2,
+    "sqrt(n_dup_lines / greatest(n_lines, 1))": 0.1,
+    "sqrt(n_repeat_words / greatest(n_words, 1))": 0.07,
 }
 SIZE = len(STATISTICS)
 

@@ -236,6 +236,16 @@ def test_quality_rejects_texts_full_of_symbols(spark, texts):
     assert [i for i, r in got.items() if not r["kept"]] == [999]
 
 
+def test_quality_rejects_texts_of_repeated_lines(spark, texts):
+    rng = random.Random(8)
+    menu = "\n".join(rng.choices(texts[0].split()[:10], k=80))
+    once = "\n".join([*texts[1].split()[:9], *texts[1].split()[:1], texts[2]])
+    rows = [(i, texts[i % 60], "a", "s") for i in range(300)] + [(998, once, "a", "s"), (999, menu, "a", "s")]
+    got = by_id(judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert got[999]["n_dup_lines"] >= 70 and not got[999]["base_failed"] and got[998]["n_dup_lines"] == 1
+    assert [i for i, r in got.items() if not r["kept"]] == [999]
+
+
 def test_licenses(spark):
     texts = ["Some words. Released under the MIT License. More.", "licensed UNDER cc by-nc 4.0", "no licence here", None, ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
