@@ -3,7 +3,8 @@
 A text is read in overlapping windows as long as the notices. MinHash bands
 of a window lead to the notices that it may hold; there are as many bands as
 it takes to find a notice that is present with high probability. The shingles
-themselves then show how much of the notice is really there.
+themselves then show how much of the notice is really there. Notices shorter
+than a shingle are looked up whole.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from flowlens.llm.license_texts import LICENSE_TEXTS
 from flowlens.llm.words import (
     LOWER_ASCII,
     Texts,
+    Words,
     member,
     mix,
     range_hashes,
@@ -52,13 +54,29 @@ class Scan(NamedTuple):
     notices: np.ndarray
 
 
-def shingles_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All shingle hashes, which lie in one text, and the text of each."""
+def words_of(column: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of all texts and their hashes."""
     texts = Texts.of(column)
     texts = texts._replace(data=LOWER_ASCII[texts.data])
     words = split_words(texts, BREAKS)
-    hashes = window_hashes(range_hashes(texts.data, words.start, words.end), SHINGLE)
-    return hashes, window_fits(words, SHINGLE), words.text_of()[: len(hashes)]
+    return words, range_hashes(texts.data, words.start, words.end)
+
+
+def shingles_of(words: Words, hashes: np.ndarray, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All hashes of ``width`` words, which lie in one text, and the text of each."""
+    found = window_hashes(hashes, width)
+    return found, window_fits(words, width), words.text_of()[: len(found)]
+
+
+def short_notices(names: list[str], words: Words, hashes: np.ndarray) -> dict[int, list[tuple[np.uint64, str]]]:
+    """By number of words, the (hash, name) of each notice that has no shingle."""
+    sizes = np.diff(words.first)
+    short = {}
+    for width in np.unique(sizes[(sizes > 0) & (sizes < SHINGLE)]).tolist():
+        own = np.flatnonzero(sizes == width)
+        keys = window_hashes(hashes, width)[words.first[own]]
+        short[width] = [(key, names[i]) for key, i in zip(keys, own)]
+    return short
 
 
 def band_keys(lowest: np.ndarray) -> np.ndarray:
@@ -120,22 +138,31 @@ def find_licenses(
 
     A notice is there if a window has ``contained`` of its five-word shingles
     or more; ``containment`` is the largest such share over the licence's
-    notices. Words are runs of letters and digits, and A-Z count as small
+    notices. A notice of fewer than five words is there if all its words follow
+    each other. Words are runs of letters and digits, and A-Z count as small
     letters. Texts without a notice, and missing texts, give no row; repeated
     rows give repeated results.
     """
     wording = [(name, text) for name, notices in texts.items() for text in notices]
-    hashes, fits, owner = shingles_of(pa.array([text for _, text in wording]))
+    words, hashes = words_of(pa.array([text for _, text in wording], pa.string()))
+    short = short_notices([name for name, _ in wording], words, hashes)
+    hashes, fits, owner = shingles_of(words, hashes)
     notices = [Notice(name, np.unique(hashes[fits & (owner == i)])) for i, (name, _) in enumerate(wording)]
     notices = [n for n in notices if len(n.shingles)]
     scans = plan_scans(notices, contained)
 
     def scan_texts(batches):
         for batch in (part for whole in batches for part in slices(whole, 1, 1 << 20)):
-            hashes, fits, owner = shingles_of(batch.column(1))
+            words, single = words_of(batch.column(1))
+            best: dict[tuple[int, str], float] = {}
+            for width, wanted in short.items():
+                hashes, fits, owner = shingles_of(words, single, width)
+                hits = np.flatnonzero(fits & member(hashes, np.sort([key for key, _ in wanted])))
+                for key, name in wanted:
+                    best.update(((int(text), name), 1.0) for text in np.unique(owner[hits[hashes[hits] == key]]))
+            hashes, fits, owner = shingles_of(words, single)
             # Shingles across texts match nothing.
             hashes = np.where(fits, hashes, mix(np.arange(len(hashes), dtype=np.uint64)))
-            best: dict[tuple[int, str], float] = {}
             for scan in scans if len(hashes) else []:
                 for first, i in candidates(scan, hashes):
                     wanted = notices[i].shingles

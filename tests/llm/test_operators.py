@@ -252,6 +252,14 @@ def test_licenses(spark):
     assert {(r[0], r[1]) for r in find_licenses(rows).collect()} == {(0, "MIT"), (1, "CC-BY-NC-4.0")}
 
 
+def test_short_license_notices(spark):
+    texts = ["Words. All rights\nreserved.", "MIT License", "all rights are reserved", "all rights", "reserved", "Custom"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert {tuple(r) for r in find_licenses(rows).collect()} == {(0, "All rights reserved", 1.0), (1, "MIT", 1.0)}
+    own = {"own": ["custom", "?"], "other": ["Custom!"]}
+    assert {(r[0], r[1]) for r in find_licenses(rows, texts=own).collect()} == {(5, "own"), (5, "other")}
+
+
 def test_conversations(spark):
     # Made-up chat turns with roles out of order, missing or unknown.
     turns = [
