@@ -8,6 +8,10 @@ matches that could contain the anchor. Equal surroundings belong to the first
 document that has them. Only where an anchor has different surroundings do
 their first holders send the bytes; whoever receives those of one anchor sorts
 their suffixes and sees which matches begin alike, and in which document first.
+
+A common phrase has about as many surroundings as documents. Around such crowded
+anchors each part sends every match once, to whoever receives that match. No one
+then gets more than one entry per part for it, however common the phrase is.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.llm.layout import part_count, without
-from flowlens.llm.passages import PART, messages, received, replies
+from flowlens.llm.passages import PART, messages, received
 from flowlens.llm.suffixes import Suffixes
 from flowlens.llm.words import BLOCK, Texts, covered, member, mix, range_hashes, repeated, window_hashes
 
@@ -28,6 +32,8 @@ RESULTS = ("kept", "n_bytes", "n_removed", "n_spans")
 GRAM = 26
 # Marks of the strings that begin around an anchor: all earlier, or not known yet.
 ALL, UNKNOWN = np.uint32(0xFFFFFFFF), np.uint32(0)
+# Stands for all anchors whose surroundings are dealt out one by one.
+CROWDED = np.uint64(0)
 
 
 def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -45,6 +51,7 @@ class Contexts:
 
     def __init__(self, docs: pa.Table, id_column: str, text_column: str, length: int) -> None:
         self.docs = docs.take(pc.sort_indices(docs[id_column]))
+        self.ids = self.docs[id_column].to_numpy()
         self.texts = Texts.of(self.docs[text_column])
         self.length = length
         self.reach = length - GRAM
@@ -84,6 +91,14 @@ class Contexts:
         begin = np.maximum(self.at - self.reach, offsets[owner])
         return owner, begin, np.minimum(self.at + self.length, offsets[owner + 1])
 
+    def strings(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where matches around the chosen anchors begin, their hashes and document ids."""
+        _, begin, end = self.bounds()
+        starts = self.at[chosen, None] - self.reach + np.arange(self.reach + 1)
+        starts = np.unique(starts[(starts >= begin[chosen, None]) & (starts + self.length <= end[chosen, None])])
+        owner = np.searchsorted(self.texts.offsets, starts, "right") - 1
+        return starts, range_hashes(self.texts.data, starts, starts + self.length, 14), self.ids[owner]
+
     def names(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A hash of each anchor's surroundings and its place in them."""
         around = range_hashes(self.texts.data, begin, end, 13)
@@ -91,7 +106,7 @@ class Contexts:
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 50
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 50, crowd: int = 256
 ) -> DataFrame:
     """Cut every byte that a repeated string of ``length`` bytes covers.
 
@@ -101,7 +116,12 @@ def remove_repeated_bytes(
     ``n_bytes``, ``n_removed`` and ``n_spans``, the number of gaps; input
     columns of these names are replaced. A missing text counts as empty. Rows
     that repeat an id are one document.
+
+    Anchors in more than ``crowd`` parts, or with more than ``crowd`` different
+    surroundings, are compared match by match; the result is the same.
     """
+    if crowd < 1:
+        raise ValueError("crowd must be at least 1")
     if not GRAM < length <= GRAM + 31:
         raise ValueError(f"length must lie between {GRAM + 1} and {GRAM + 31}")
     reach = length - GRAM
@@ -118,19 +138,26 @@ def remove_repeated_bytes(
         return messages(key[0].as_py(), mix(keys) % np.uint64(parts), keys=keys)
 
     def shared_anchors(rows: pa.Table) -> pa.Table:
-        return replies(rows, lambda keys, _: member(keys, repeated(keys)))
+        keys = gather(rows, "keys", "u8")
+        found, holders = np.unique(keys, return_counts=True)
+        # Anchors are odd; an even one says that very many parts have it.
+        crowded = member(keys, found[holders > crowd])
+        return mark(rows, keys - crowded, crowded, member(keys, found[holders > 1])).select(["part", "keys"])
 
     def ask_contexts(key: tuple, rows: pa.Table, shared: pa.Table) -> pa.Table:
         contexts = Contexts(rows, id_column, text_column, length)
-        contexts.keep(member(contexts.keys, received(shared)) | member(contexts.keys, repeated(contexts.keys)))
+        told = received(shared)
+        contexts.keep(member(contexts.keys, told | np.uint64(1)) | member(contexts.keys, repeated(contexts.keys)))
         owner, begin, end = contexts.bounds()
         names, first = np.unique(contexts.names(begin, end), return_index=True)
+        anchors = contexts.keys[first]
+        crowded = member(anchors - np.uint64(1), told)
         return messages(
             key[0].as_py(),
-            mix(contexts.keys[first]) % np.uint64(parts),
+            mix(np.where(crowded, names, anchors)) % np.uint64(parts),
             keys=names,
-            anchors=contexts.keys[first],
-            ids=contexts.docs[id_column].to_numpy()[owner[first]].astype(np.int64),
+            anchors=np.where(crowded, CROWDED, anchors),
+            ids=contexts.ids[owner[first]].astype(np.int64),
         )
 
     def first_contexts(rows: pa.Table) -> pa.Table:
@@ -138,29 +165,49 @@ def remove_repeated_bytes(
         order = np.lexsort((ids, names))
         later = np.zeros(len(names), bool)
         later[order[1:]] = names[order[1:]] == names[order[:-1]]
-        contested = ~later & member(anchors, repeated(anchors[~later]))
-        return mark(rows, names, np.where(later, ALL, UNKNOWN), later | contested)
+        found, different = np.unique(anchors[~later], return_counts=True)
+        crowded = ~later & ((anchors == CROWDED) | member(anchors, found[different > crowd]))
+        contested = ~later & ~crowded & member(anchors, found[different > 1])
+        masks = np.where(later, ALL, UNKNOWN)
+        return mark(rows, names, masks, later | contested).append_column("crowded", mark(rows, names, masks, crowded)["keys"])
 
     def send_bytes(key: tuple, rows: pa.Table, marked: pa.Table) -> pa.Table:
         contexts = Contexts(rows, id_column, text_column, length)
         names, masks = gather(marked, "keys", "u8"), gather(marked, "masks", "u4")
         owner, begin, end = contexts.bounds()
-        found, first = np.unique(contexts.names(begin, end), return_index=True)
+        around_anchors = contexts.names(begin, end)
+        crowded = member(around_anchors, np.sort(gather(marked, "crowded", "u8")))
+        found, first = np.unique(around_anchors, return_index=True)
         wanted = member(found, np.sort(names[masks == UNKNOWN]))
         found, first = found[wanted], first[wanted]
         at, begin, end = contexts.at[first], begin[first], end[first]
         data = np.concatenate([contexts.texts.data, np.zeros(around, np.uint8)])
         source = (at - reach)[:, None] + np.arange(around)
         inside = (source >= begin[:, None]) & (source < end[:, None])
-        return messages(
+        starts, strings, holders = contexts.strings(crowded)
+        strings, once = np.unique(strings, return_index=True)
+        single = np.zeros((len(once), around), np.uint8)
+        single[:, :length] = data[starts[once, None] + np.arange(length)]
+        # A match is sent like surroundings that hold nothing else.
+        matches = messages(
+            key[0].as_py(),
+            mix(strings) % np.uint64(parts),
+            keys=strings,
+            anchors=strings,
+            ids=holders[once].astype(np.int64),
+            edges=np.tile(np.array([0, length], np.uint8), (len(once), 1)),
+            around=single,
+        )
+        surroundings = messages(
             key[0].as_py(),
             mix(contexts.keys[first]) % np.uint64(parts),
             keys=found,
             anchors=contexts.keys[first],
-            ids=contexts.docs[id_column].to_numpy()[owner[first]].astype(np.int64),
+            ids=contexts.ids[owner[first]].astype(np.int64),
             edges=np.stack([begin - at + reach, end - at + reach], axis=1).astype(np.uint8),
             around=np.where(inside, data[np.maximum(source, 0)], 0).astype(np.uint8),
         )
+        return pa.concat_tables([surroundings, matches])
 
     def earlier_strings(rows: pa.Table) -> pa.Table:
         names, anchors, ids = (gather(rows, *c) for c in (("keys", "u8"), ("anchors", "u8"), ("ids", "i8")))
@@ -180,9 +227,11 @@ def remove_repeated_bytes(
         mask[told] = masks[order][np.searchsorted(known[order], names[told])]
         # Of equal surroundings in one part, only the first document's can be new.
         _, first, same = np.unique(names, return_index=True, return_inverse=True)
-        ids = contexts.docs[id_column].to_numpy()[owner]
+        ids = contexts.ids[owner]
         mask[ids != ids[first[same]]] = ALL
-        starts = [np.zeros(0, np.int64)]
+        begins, strings, holders = contexts.strings(member(names, np.sort(gather(earlier, "crowded", "u8"))))
+        _, first, same = np.unique(strings, return_index=True, return_inverse=True)
+        starts = [begins[member(strings, known[order]) | (holders != holders[first[same]])]]
         for shift in range(reach + 1):
             start = contexts.at - reach + shift
             starts.append(start[(mask >> np.uint32(shift) & 1 > 0) & (start >= begin) & (start + length <= end)])
@@ -211,7 +260,9 @@ def remove_repeated_bytes(
         .cogroup(shared.groupBy("part"))
         .applyInArrow(ask_contexts, "bucket int, part int, keys binary, anchors binary, ids binary")
     )
-    marked = asked.groupBy("bucket").applyInArrow(first_contexts, "part int, keys binary, masks binary")
+    marked = asked.groupBy("bucket").applyInArrow(
+        first_contexts, "part int, keys binary, masks binary, crowded binary"
+    )
     sent = (
         dealt.groupBy(PART)
         .cogroup(marked.groupBy("part"))
@@ -221,7 +272,8 @@ def remove_repeated_bytes(
         )
     )
     earlier = sent.groupBy("bucket").applyInArrow(earlier_strings, "part int, keys binary, masks binary")
-    return dealt.groupBy(PART).cogroup(marked.union(earlier).groupBy("part")).applyInArrow(cut, schema)
+    told = marked.union(earlier.withColumn("crowded", F.lit(b"")))
+    return dealt.groupBy(PART).cogroup(told.groupBy("part")).applyInArrow(cut, schema)
 
 
 def gather(rows: pa.Table, name: str, kind: str) -> np.ndarray:

@@ -80,8 +80,9 @@ def test_repeated_passages(docs, texts):
         assert got[i]["text"] == text if not any(gone) else WORD.findall(got[i]["text"]) == left
 
 
-def test_repeated_bytes(docs, texts):
-    got = by_id(remove_repeated_bytes(docs, length=50))
+@pytest.mark.parametrize("crowd", [256, 3, 1])
+def test_repeated_bytes(docs, texts, crowd):
+    got = by_id(remove_repeated_bytes(docs, length=50, crowd=crowd))
     seen = set()
     for i, text in enumerate(texts):
         data = (text or "").encode()
