@@ -95,17 +95,19 @@ def proximity_matches(index: DataFrame, terms: DataFrame, rare: int = 3, within:
     """(id, item, place): where an item's rarest words stand close together.
 
     ``rare`` different words of the item, or all of a shorter one, occur
-    in any order from ``place`` on within ``within`` words.
+    in any order from ``place`` on within ``within`` words. The words are the
+    rarest of those that any document has.
     """
     counts = index.where("term <> ''").groupBy("term").count()
-    order = Window.partitionBy("item").orderBy(F.coalesce("count", F.lit(0)), "term")
+    order = Window.partitionBy("item").orderBy("count", "term")
     chosen = (
         terms.select("item", "term")
         .distinct()
-        .join(counts, "term", "left")
+        .withColumn("needed", F.least(F.lit(rare), F.count("*").over(Window.partitionBy("item"))))
+        .join(counts, "term")
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= rare)
-        .select("item", "term", F.count("*").over(Window.partitionBy("item")).alias("needed"))
+        .select("item", "term", "needed")
     )
     ahead = Window.partitionBy("id", "item").orderBy("place").rangeBetween(0, within - 1)
     return (

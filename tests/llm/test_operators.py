@@ -139,6 +139,14 @@ def test_contamination(spark, docs, texts):
     assert (3, 1) in {(r["id"], r["item"]) for r in near.collect()}
 
 
+def test_proximity_passes_over_words_that_no_document_has(spark):
+    docs = spark.createDataFrame([(1, "red green blue"), (2, "red and more")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "blue green unseen red"), (2, "red unseen absent")], "item_id int, text string")
+    terms = item_terms(items, "item_id", "text")
+    near = proximity_matches(index_documents(docs, terms, "doc_id", "text"), terms, rare=3, within=5)
+    assert {(r["id"], r["item"]) for r in near.collect()} == {(1, 1)}
+
+
 def test_packing(docs, texts):
     from flowlens.llm.tokens import tokenizer
 
