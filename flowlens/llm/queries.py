@@ -14,7 +14,9 @@ from flowlens.llm.packing import pack_documents
 from flowlens.llm.passages import remove_repeats
 from flowlens.llm.quality import judge_quality
 from flowlens.llm.repeated_bytes import remove_repeated_bytes
+from flowlens.llm.set_join import join_sets
 from flowlens.llm.shards import shard_documents
+from flowlens.llm.whitening import whiten
 from flowlens.session import run_dir
 from flowlens.sources.tables import read_table
 
@@ -100,3 +102,23 @@ def removed_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without 50-byte strings of earlier documents."""
     found = remove_repeated_bytes(documents(spark, data_dir), length=50)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on its four leading principal axes, a row per axis."""
+    found = whiten(read_table(spark, data_dir, "embeddings"), components=4, scale=256)
+    axes = F.posexplode(F.arrays_zip("whitened", "explained")).alias("axis", "values")
+    return found.select("vec_id", "n_fit", "deviation", "identity_error", axes).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.col("n_fit").alias("n"),
+        "deviation",
+        "values.whitened",
+        "values.explained",
+        "identity_error",
+    )
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents connected by sharing 85 % of their four-word shingles or more."""
+    return join_sets(documents(spark, data_dir), shingle=4, percent=85).select("doc_id", "n_shingles", "component_id")
