@@ -304,7 +304,8 @@ def near_duplicates(
     smallest id that links reach) and ``kept`` (whether the row has that id);
     input columns of these names are replaced. A text that is missing or has
     no words is linked with nothing. Ids must be whole numbers; rows that
-    repeat an id get the same result.
+    repeat an id get the same result. Rows without an id are kept, without the
+    other results.
 
     Two sets of similarity s miss each other in all trees with probability
     (1 - s) ** (trees * branches) where nodes are small: 3e-6 at 0.8. In crowds
@@ -312,7 +313,7 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     docs = without(docs, *RESULTS)
-    texts = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"))
+    texts = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text")).where("id is not null")
     described = checkpointed(
         texts.mapInArrow(
             describe_sets(shingle), "id long, n_shingles long, set_key long, tokens array<int>, sketch binary"
@@ -323,6 +324,7 @@ def near_duplicates(
         described.drop("tokens", "sketch").join(classes, ["set_key", "n_shingles"], "left").select("id", "n_shingles", "class_id")
     )
     sets = described.join(classed.where("id = class_id").select("id"), "id", "left_semi").dropDuplicates(["id"])
+    sets = checkpointed(sets)  # every level of the trees reads them
 
     def in_shards(rows: DataFrame, shards: int) -> GroupedData:
         """Group whole nodes, in ``shards`` groups or one per shuffle partition."""
@@ -358,4 +360,5 @@ def near_duplicates(
         .withColumn("kept", F.col("component_id") == F.col("__id"))
         .dropDuplicates(["__id"])
     )
-    return docs.join(result, docs[id_column].cast("long") == result["__id"]).drop("__id")
+    joined = docs.join(result, docs[id_column].cast("long") == result["__id"], "left").drop("__id")
+    return joined.withColumn("kept", F.coalesce("kept", F.lit(True)))
