@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.llm.layout import part_count, without
-from flowlens.llm.passages import PART, messages, received
+from flowlens.llm.passages import PART, messages
 from flowlens.llm.suffixes import Suffixes
 from flowlens.llm.words import BLOCK, Texts, covered, member, mix, range_hashes, repeated, window_hashes
 
@@ -133,20 +133,33 @@ def remove_repeated_bytes(
     added = [T.StructField("kept", T.BinaryType()), *(T.StructField(n, T.LongType()) for n in RESULTS[1:])]
     schema = T.StructType([*others, *added])
 
+    def anchors_by_bucket(contexts: Contexts) -> tuple[np.ndarray, np.ndarray]:
+        """A part's distinct anchors in the order in which buckets get them, and the buckets."""
+        keys = np.unique(contexts.keys)
+        bucket = mix(keys) % np.uint64(parts)
+        order = np.argsort(bucket, kind="stable")
+        return keys[order], bucket[order]
+
     def ask_anchors(key: tuple, rows: pa.Table) -> pa.Table:
-        keys = np.unique(Contexts(rows, id_column, text_column, length).keys)
-        return messages(key[0].as_py(), mix(keys) % np.uint64(parts), keys=keys)
+        keys, bucket = anchors_by_bucket(Contexts(rows, id_column, text_column, length))
+        # Half of a hash is enough within a bucket; the second question settles false matches.
+        return messages(key[0].as_py(), bucket, keys=(keys >> np.uint64(32)).astype(np.uint32))
 
     def shared_anchors(rows: pa.Table) -> pa.Table:
-        keys = gather(rows, "keys", "u8")
-        found, holders = np.unique(keys, return_counts=True)
-        # Anchors are odd; an even one says that very many parts have it.
-        crowded = member(keys, found[holders > crowd])
-        return mark(rows, keys - crowded, crowded, member(keys, found[holders > 1])).select(["part", "keys"])
+        """Answer in the order asked: 0 for an anchor of one part, 1 if more have it, 2 if very many."""
+        _, same, holders = np.unique(gather(rows, "keys", "u4"), return_inverse=True, return_counts=True)
+        answers = ((holders > 1).astype(np.uint8) + (holders > crowd))[same]
+        ends = np.cumsum([len(x) // 4 for x in rows["keys"].to_pylist()])[:-1]
+        return rows.select(["bucket", "part"]).append_column(
+            "answers", pa.array([x.tobytes() for x in np.split(answers, ends)], pa.binary())
+        )
 
     def ask_contexts(key: tuple, rows: pa.Table, shared: pa.Table) -> pa.Table:
         contexts = Contexts(rows, id_column, text_column, length)
-        told = received(shared)
+        keys, _ = anchors_by_bucket(contexts)
+        answers = gather(shared.sort_by("bucket"), "answers", "u1")
+        # Anchors are odd; an even one says that very many parts have it.
+        told = np.sort(keys[answers > 0] - (answers[answers > 0] > 1))
         contexts.keep(member(contexts.keys, told | np.uint64(1)) | member(contexts.keys, repeated(contexts.keys)))
         owner, begin, end = contexts.bounds()
         names, first = np.unique(contexts.names(begin, end), return_index=True)
@@ -254,7 +267,7 @@ def remove_repeated_bytes(
         return out
 
     anchors = dealt.groupBy(PART).applyInArrow(ask_anchors, "bucket int, part int, keys binary")
-    shared = anchors.groupBy("bucket").applyInArrow(shared_anchors, "part int, keys binary")
+    shared = anchors.groupBy("bucket").applyInArrow(shared_anchors, "bucket int, part int, answers binary")
     asked = (
         dealt.groupBy(PART)
         .cogroup(shared.groupBy("part"))
