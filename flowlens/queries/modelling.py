@@ -13,6 +13,7 @@ from flowlens.operators.drift import feature_drift
 from flowlens.operators.split import shuffle_index as hash_shuffle_index
 from flowlens.operators.split import split_sizes as compute_split_sizes
 from flowlens.plans import training_job as TJ
+from flowlens.plans.model_selection_job import model_selection_job as select_model
 from flowlens.queries.common import CLEAN_SQL, LABEL_SQL, clean_records, labelled_records, stored_clean_records
 from flowlens.schema import CATEGORY_COLUMN, FEATURE_COLUMNS, RECORD_COLUMNS
 from flowlens.session import checkpointed, job_dir, scratch_dir
@@ -219,6 +220,11 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.metrics
 
 
+def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare three kinds of models by five-fold cross-validation; store the best."""
+    return select_model(labelled_records(spark, data_dir), job_dir(spark, "model_selection_job", data_dir))
+
+
 def stored_model(spark: SparkSession, data_dir: str) -> str:
     """Where the training job stored its model; the job runs first if it never has."""
     path = f"{job_dir(spark, 'training_job', data_dir)}/model"
