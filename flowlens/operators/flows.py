@@ -153,7 +153,17 @@ def label_balance(df: DataFrame, label: str = "label") -> DataFrame:
 
 def loaded_late(year: F.Column, loaded: F.Column) -> F.Column:
     """Whether a row was loaded on or after 1 January of the year after next."""
-    return loaded.cast("date") >= F.make_date((year + 2).cast("int"), F.lit(1), F.lit(1))
+    return F.year(loaded) - 2 >= year
+
+
+def new_year(year: F.Column, later: int) -> F.Column:
+    """The day number of 1 January so many years later, from 1 January 1970.
+
+    Decimals hold it for every year that a long can hold, far beyond dates.
+    """
+    before = year.cast("decimal(20,0)") + (later - 1)
+    leap_days = F.floor(before / 4) - F.floor(before / 100) + F.floor(before / 400)
+    return (before - 1969) * 365 + leap_days - 477
 
 
 def corridor_shares(df: DataFrame, origin: str = "origin", destination: str = "destination") -> DataFrame:
@@ -174,20 +184,17 @@ def late_arrivals(df: DataFrame, year: str = "year", loaded: str = "ingested_at"
     """Per movement year: rows, rows loaded on or after 1 January of year+2,
     their percentage, and the greatest whole days from 1 January of year+1
     to the load time (negative if earlier)."""
-    day_us = 86_400_000_000
     y = qcol(year)
-    ts_us = F.unix_micros(qcol(loaded))
-    start_next = F.unix_date(F.make_date((y + 1).cast("int"), F.lit(1), F.lit(1))).cast("long") * F.lit(day_us)
-    start_late = F.unix_date(F.make_date((y + 2).cast("int"), F.lit(1), F.lit(1))).cast("long") * F.lit(day_us)
-    lag_days = F.floor((ts_us - start_next) / F.lit(day_us)).cast("long")
+    last_day = F.floor(F.unix_micros(F.max(qcol(loaded))) / F.lit(86_400_000_000))
     return (
         df.where(y.isNotNull())
         .groupBy(y.alias(year))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(ts_us >= start_late).alias("n_late"),
-            F.max(lag_days).alias("max_lag_days"),
+            F.count_if(loaded_late(y, qcol(loaded))).alias("n_late"),
+            last_day.alias("_last_day"),
         )
+        .withColumn("max_lag_days", (F.col("_last_day") - new_year(qcol(year), 1)).try_cast("long"))
         .select(
             year,
             "n_rows",

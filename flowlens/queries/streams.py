@@ -25,13 +25,13 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_corridor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_corridor_counts")
     run_to_end(SQ.start_corridor_counts(_records(spark, data_dir), out))
-    return SQ.result_corridor_counts(spark, out)
+    return SQ.result_keyed(spark, out)
 
 
 def stream_corridor_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_corridor_year_counts")
     run_to_end(SQ.start_corridor_year_counts(_records(spark, data_dir), out))
-    return SQ.result_corridor_year_counts(spark, out)
+    return SQ.result_keyed(spark, out)
 
 
 def stream_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,21 +48,20 @@ def stream_null_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_quality_counts")
-    for query in SQ.start_quality_counts(_records(spark, data_dir), out):
-        run_to_end(query)
-    return SQ.result_quality_counts(spark, out)
+    run_to_end(SQ.start_quality_counts(_records(spark, data_dir), out))
+    return SQ.result_keyed(spark, out)
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_late_arrivals")
     run_to_end(SQ.start_late_arrivals(_records(spark, data_dir), out))
-    return SQ.result_late_arrivals(spark, out)
+    return SQ.result_keyed(spark, out)
 
 
 def stream_current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_current_records")
     run_to_end(SQ.start_current_records(_records(spark, data_dir), out))
-    return SQ.result_current_records(spark, out)
+    return SQ.result_keyed(spark, out)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

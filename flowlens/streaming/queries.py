@@ -35,11 +35,7 @@ def start_corridor_counts(stream: DataFrame, out: str) -> StreamingQuery:
     counts = _present(stream, ["origin", "destination"]).groupBy("origin", "destination").agg(
         F.count(F.lit(1)).alias("n")
     )
-    return sinks.start_batches(counts, f"{out}/table", f"{out}/checkpoint")
-
-
-def result_corridor_counts(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.latest_by_key(spark.read.parquet(f"{out}/table"), ["origin", "destination"])
+    return sinks.start_keyed(counts, f"{out}/table", f"{out}/checkpoint", ["origin", "destination"])
 
 
 def start_corridor_year_counts(stream: DataFrame, out: str) -> StreamingQuery:
@@ -49,11 +45,7 @@ def start_corridor_year_counts(stream: DataFrame, out: str) -> StreamingQuery:
     counts = present.dropDuplicates(list(RECORD_COLUMNS)).groupBy("origin", "destination", "year").agg(
         F.count(F.lit(1)).alias("n")
     )
-    return sinks.start_batches(counts, f"{out}/table", f"{out}/checkpoint")
-
-
-def result_corridor_year_counts(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.latest_by_key(spark.read.parquet(f"{out}/table"), ["origin", "destination", "year"])
+    return sinks.start_keyed(counts, f"{out}/table", f"{out}/checkpoint", ["origin", "destination", "year"])
 
 
 def start_late_arrivals(stream: DataFrame, out: str) -> StreamingQuery:
@@ -61,11 +53,7 @@ def start_late_arrivals(stream: DataFrame, out: str) -> StreamingQuery:
     late = loaded_late(F.col("year"), F.col("ingested_at"))
     counts = _present(stream, ["year"]).groupBy("year")
     counts = counts.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late"))
-    return sinks.start_batches(counts, f"{out}/table", f"{out}/checkpoint")
-
-
-def result_late_arrivals(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.latest_by_key(spark.read.parquet(f"{out}/table"), ["year"])
+    return sinks.start_keyed(counts, f"{out}/table", f"{out}/checkpoint", ["year"])
 
 
 def start_distinct_records(stream: DataFrame, out: str) -> StreamingQuery:
@@ -74,6 +62,11 @@ def start_distinct_records(stream: DataFrame, out: str) -> StreamingQuery:
     return sinks.start_files(distinct, f"{out}/table", f"{out}/checkpoint")
 
 
+def result_keyed(spark: SparkSession, out: str) -> DataFrame:
+    """A table with one row per key, as it stands."""
+    return sinks.read_keyed(spark, f"{out}/table")
+
+
 def result_files(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table")
 
@@ -84,40 +77,29 @@ def start_null_quarantine(stream: DataFrame, out: str) -> StreamingQuery:
     return sinks.start_files(nulls, f"{out}/table", f"{out}/checkpoint")
 
 
-def start_quality_counts(stream: DataFrame, out: str) -> tuple[StreamingQuery, StreamingQuery]:
-    """Running row and null counts, and a running distinct-record count;
-    repeated rows are the difference."""
-    totals = stream.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(any_missing(stream, RECORD_COLUMNS)).alias("n_null"),
-    )
-    distinct = stream.select(*RECORD_COLUMNS).dropDuplicates(list(RECORD_COLUMNS)).agg(
-        F.count(F.lit(1)).alias("n_distinct")
-    )
-    return (
-        sinks.start_batches(totals, f"{out}/totals", f"{out}/checkpoint_totals", "complete"),
-        sinks.start_batches(distinct, f"{out}/distinct", f"{out}/checkpoint_distinct", "complete"),
-    )
-
+def start_quality_counts(stream: DataFrame, out: str) -> StreamingQuery:
+    """One row of running counts: rows, rows with a missing value, and repeated rows.
 
-def result_quality_counts(spark: SparkSession, out: str) -> DataFrame:
-    totals = sinks.latest_by_key(spark.read.parquet(f"{out}/totals").withColumn("_k", F.lit(1)), ["_k"])
-    distinct = sinks.latest_by_key(spark.read.parquet(f"{out}/distinct").withColumn("_k", F.lit(1)), ["_k"])
-    return totals.join(distinct, "_k").select(
-        "n_rows", "n_null", (F.col("n_rows") - F.col("n_distinct")).alias("n_repeat")
+    Every row counts once as delivered, and each distinct record once more when
+    first seen. One query sums up both, so its counts agree after every batch.
+    """
+    delivered = stream.select(
+        F.lit(1).alias("row"), any_missing(stream, RECORD_COLUMNS).cast("int").alias("null"), F.lit(0).alias("first")
     )
+    distinct = stream.select(*RECORD_COLUMNS).dropDuplicates(list(RECORD_COLUMNS))
+    seen = distinct.select(F.lit(0).alias("row"), F.lit(0).alias("null"), F.lit(1).alias("first"))
+    counts = delivered.union(seen).agg(
+        F.coalesce(F.sum("row"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum("null"), F.lit(0)).alias("n_null"),
+        F.coalesce(F.sum("row") - F.sum("first"), F.lit(0)).alias("n_repeat"),
+    )
+    return sinks.start_keyed(counts, f"{out}/table", f"{out}/checkpoint", [])
 
 
 def start_current_records(stream: DataFrame, out: str) -> StreamingQuery:
     """Latest version per id; an older version arriving late never wins."""
-    latest = latest_versions(stream.select(*RAW_COLUMNS))
-    return sinks.start_batches(latest, f"{out}/table", f"{out}/checkpoint")
-
-
-def result_current_records(spark: SparkSession, out: str) -> DataFrame:
-    # Each batch holds ids' latest versions so far; the maximum is the same
-    # whichever batch wrote it, so merging all batches gives the current table.
-    return latest_versions(spark.read.parquet(f"{out}/table").drop("batch")).select(*RAW_COLUMNS)
+    latest = latest_versions(stream.select(*RAW_COLUMNS)).select(*RAW_COLUMNS)
+    return sinks.start_keyed(latest, f"{out}/table", f"{out}/checkpoint", ["id"])
 
 
 def start_csv_ingest(lines: DataFrame, out: str) -> StreamingQuery:

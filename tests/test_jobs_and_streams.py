@@ -123,15 +123,15 @@ def _as_list(x):
 def test_stream_corridor_counts_restart(spark, deliveries):
     out = _run_twice(spark, deliveries, lambda s, o: _as_list(SQ.start_corridor_counts(s, o)))
     want = raw(spark).where("origin IS NOT NULL AND destination IS NOT NULL").groupBy("origin", "destination").count()
-    assert multiset(SQ.result_corridor_counts(spark, out)) == multiset(want.withColumnRenamed("count", "n"))
+    assert multiset(SQ.result_keyed(spark, out)) == multiset(want.withColumnRenamed("count", "n"))
 
 
 def test_stream_distinct_and_quality_counts_restart(spark, deliveries):
     out = _run_twice(spark, deliveries, lambda s, o: _as_list(SQ.start_distinct_records(s, o)))
     records = record_view(raw(spark))
     assert multiset(SQ.result_files(spark, out)) == multiset(distinct_records(records))
-    out = _run_twice(spark, deliveries, lambda s, o: SQ.start_quality_counts(s, o))
-    n_rows, n_null, n_repeat = SQ.result_quality_counts(spark, out).collect()[0]
+    out = _run_twice(spark, deliveries, lambda s, o: _as_list(SQ.start_quality_counts(s, o)))
+    n_rows, n_null, n_repeat = SQ.result_keyed(spark, out).collect()[0]
     assert n_rows == records.count()
     assert n_repeat == records.count() - distinct_records(records).count()
     assert n_null == records.where(" OR ".join(f"{c} IS NULL" for c in RECORD_COLUMNS) + " OR isnan(unemployment_origin) OR isnan(unemployment_destination) OR isnan(education_origin) OR isnan(education_destination)").count()
@@ -139,11 +139,11 @@ def test_stream_distinct_and_quality_counts_restart(spark, deliveries):
 
 def test_stream_current_and_year_counts_restart(spark, deliveries):
     out = _run_twice(spark, deliveries, lambda s, o: _as_list(SQ.start_current_records(s, o)))
-    assert multiset(SQ.result_current_records(spark, out)) == multiset(CR.current_records(raw(spark)))
+    assert multiset(SQ.result_keyed(spark, out)) == multiset(CR.current_records(raw(spark)))
     out = _run_twice(spark, deliveries, lambda s, o: _as_list(SQ.start_corridor_year_counts(s, o)))
     clean = distinct_records(record_view(raw(spark))).where("origin IS NOT NULL AND destination IS NOT NULL AND year IS NOT NULL")
     want = clean.groupBy("origin", "destination", "year").agg(F.count(F.lit(1)).alias("n"))
-    assert multiset(SQ.result_corridor_year_counts(spark, out)) == multiset(want)
+    assert multiset(SQ.result_keyed(spark, out)) == multiset(want)
 
 
 def test_rerun_jobs_replace_their_outputs(spark):
