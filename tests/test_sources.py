@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.sources.csv_files import read_csv
+from flowlens.sources.csv_lines import MAX_COMMAS, parse_lines, rejected_lines, separating_commas, typed_records
 from flowlens.sources.sql import sql_query
 
 
@@ -57,3 +58,22 @@ def test_sql_query_over_a_view(spark):
     got = sql_query(df, "flows_view", "SELECT origin, count(*) AS n FROM flows_view GROUP BY origin ORDER BY n DESC")
     assert [tuple(r) for r in got.collect()] == [("a", 2), ("b", 1)]
     assert got.where(F.col("n") > 5).count() == 0
+
+
+def test_commas_in_quoted_fields_separate_nothing(spark):
+    texts = ['a,b', '"a,b",c', '"a"",b",c,"d,"', 'a"b,"x,y"', '"",a', 'a"",b', '', '"a,b']
+    lines = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "i long, line string")
+    found = lines.select("i", separating_commas(F.col("line"))).orderBy("i").collect()
+    assert [r[1] for r in found] == [1, 1, 2, 1, 1, 1, 0, 0]
+
+
+def test_long_quoted_text_is_kept(spark):
+    # Made-up lines: one reason holds very many commas, the other line very many fields.
+    commas = "," * (MAX_COMMAS + 5)
+    rest = "1,2,3,4,5,6,7,8"
+    texts = ["header", f'7,a"b,B,2001,"{commas}",{rest}', f"8,A,B,2001,x,{rest}{commas}"]
+    lines = spark.createDataFrame([("made-up.csv", i + 1, x) for i, x in enumerate(texts)], "file_name string, line_no long, line string")
+    parsed = parse_lines(lines)
+    kept = typed_records(parsed).collect()
+    assert [(r["id"], r["origin"], r["reason"] == commas, r["population_destination"]) for r in kept] == [(7, 'a"b', True, 8)]
+    assert [(r["line_no"], r["reason"]) for r in rejected_lines(parsed).collect()] == [(3, "too many fields")]
