@@ -10,13 +10,15 @@ the extra slot that the encoder drops, so they become all zeros.
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, RobustScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, RobustScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +58,29 @@ def robust_scaler(col: str, output: str) -> RobustScaler:
     return RobustScaler(inputCol=col, outputCol=output, withCentering=False, withScaling=True)
 
 
+class SlotScaler(Estimator):
+    """Divide one-hot slots by their interquartile range, without centring.
+
+    A slot's quartiles are 0 or 1 and follow from how often its category occurs:
+    the range is 1 for categories with about a quarter to three quarters of the rows.
+    All other slots become 0. This takes one count per category instead of a
+    quantile sketch per slot.
+    """
+
+    def __init__(self, index: str, slots: str, output: str) -> None:
+        super().__init__()
+        self.index, self.slots, self.output = index, slots, output
+
+    def _fit(self, dataset: DataFrame) -> ElementwiseProduct:
+        n = dataset.count()
+        zeros = n - F.col("count")
+        varied = (math.ceil(0.75 * n) > zeros) & (math.ceil(0.25 * n) <= zeros)
+        kept = [int(r[0]) for r in dataset.groupBy(self.index).count().where(varied).collect()]
+        width = dataset.schema[self.slots].metadata["ml_attr"]["num_attrs"]
+        weights = Vectors.sparse(width, sorted((i, 1.0) for i in kept if i < width))
+        return ElementwiseProduct(scalingVec=Vectors.dense(weights.toArray()), inputCol=self.slots, outputCol=self.output)
+
+
 def logistic(features: str = "features", label: str = LABEL_COLUMN) -> LogisticRegression:
     """Binary logistic regression with intercept and no penalty."""
     return LogisticRegression(
@@ -89,15 +114,13 @@ def feature_stages(
     if not scale:
         stages.append(VectorAssembler(inputCols=[*numeric, *(["_cat_vec"] if category else [])], outputCol=output))
         return stages
-    if scale_one_hot:
-        stages.append(VectorAssembler(inputCols=[*numeric, *(["_cat_vec"] if category else [])], outputCol="_raw"))
-        stages.append(robust_scaler("_raw", output))
-        return stages
     if numeric:
         stages += [VectorAssembler(inputCols=list(numeric), outputCol="_num"), robust_scaler("_num", "_num_scaled")]
         parts.append("_num_scaled")
     if category is not None:
-        parts.append("_cat_vec")
+        if scale_one_hot:
+            stages.append(SlotScaler("_cat_index", "_cat_vec", "_cat_scaled"))
+        parts.append("_cat_scaled" if scale_one_hot else "_cat_vec")
     stages.append(VectorAssembler(inputCols=parts, outputCol=output))
     return stages
 
@@ -130,7 +153,7 @@ def predict(model: PipelineModel, df: DataFrame, threshold: float = 0.5) -> Data
     return (
         scored.withColumn("_p", prob)
         .drop(
-            "_cat_index", "_cat_vec", "_num", "_num_scaled", "_raw", "features",
+            "_cat_index", "_cat_vec", "_cat_scaled", "_num", "_num_scaled", "features",
             "rawPrediction", "probability", "prediction",
         )
         .withColumnRenamed("_p", "probability")
