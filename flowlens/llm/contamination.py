@@ -18,7 +18,7 @@ from flowlens.session import checkpointed
 
 # Everything in ASCII that is neither a letter nor a digit separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-RESULTS = ("n_words", "n_hit", "items", "contaminated")
+RESULTS = ("n_words", "n_hit", "items", "near_items", "contaminated")
 
 
 def split_terms(text: Column) -> Column:
@@ -55,13 +55,17 @@ def index_documents(docs: DataFrame, terms: DataFrame, id_column: str, text_colu
     )
 
 
-def phrase_matches(index: DataFrame, terms: DataFrame, window: int) -> DataFrame:
+def term_counts(index: DataFrame) -> DataFrame:
+    """(term, count): how often the documents have each term."""
+    return checkpointed(index.where("term <> ''").groupBy("term").count())
+
+
+def phrase_matches(index: DataFrame, counts: DataFrame, terms: DataFrame, window: int) -> DataFrame:
     """(id, place, item): every indexed word inside an occurrence of a phrase.
 
     A phrase is ``window`` consecutive words of an item, or a shorter item as
     a whole.
     """
-    counts = index.where("term <> ''").groupBy("term").count()
     phrase = Window.partitionBy("item").orderBy("place").rowsBetween(0, window - 1)
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "place", "term")).over(phrase)
     anchors = checkpointed(
@@ -91,14 +95,15 @@ def phrase_matches(index: DataFrame, terms: DataFrame, window: int) -> DataFrame
     )
 
 
-def proximity_matches(index: DataFrame, terms: DataFrame, rare: int = 3, within: int = 20) -> DataFrame:
+def proximity_matches(
+    index: DataFrame, counts: DataFrame, terms: DataFrame, rare: int = 3, within: int = 20
+) -> DataFrame:
     """(id, item, place): where an item's rarest words stand close together.
 
     ``rare`` different words of the item, or all of a shorter one, occur
     in any order from ``place`` on within ``within`` words. The words are the
     rarest of those that any document has.
     """
-    counts = index.where("term <> ''").groupBy("term").count()
     order = Window.partitionBy("item").orderBy("count", "term")
     chosen = (
         terms.select("item", "term")
@@ -128,32 +133,41 @@ def find_contamination(
     item_text_column: str = "text",
     window: int = 13,
     percent: int = 5,
+    within: int = 20,
 ) -> DataFrame:
     """Mark documents of which test items make up ``percent`` of the words or more.
 
     Returns the rows of ``docs`` with ``n_words``, ``n_hit`` (words inside an
     occurrence of ``window`` consecutive words of an item, or of a shorter
-    item as a whole), ``items`` (ids of those items as ordered strings) and
-    ``contaminated``; input columns of these names are replaced. Missing
+    item as a whole), ``items`` (ids of those items as ordered strings),
+    ``near_items`` (those whose three rarest words stand in any order within ``within``
+    words, which finds reworded items) and ``contaminated``, which phrases alone decide;
+    input columns of these names are replaced. Missing
     texts have no words, and items without words are never found. Rows that
-    repeat an id should repeat the text as well.
+    repeat an id should repeat the text as well. Rows without an id are kept as
+    not contaminated, without the other results.
     """
     docs = without(docs, *RESULTS)
     terms = item_terms(items, item_column, item_text_column)
     index = index_documents(docs, terms, id_column, text_column)
+    counts = term_counts(index)
+    near = proximity_matches(index, counts, terms, within=within).groupBy("id")
+    near = near.agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("near_items"))
     hits = (
-        phrase_matches(index, terms, window)
+        phrase_matches(index, counts, terms, window)
         .groupBy("id", "place")
         .agg(F.collect_set(F.col("item").cast("string")).alias("items"))
         .groupBy("id")
         .agg(F.count("*").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     )
     sizes = index.where("term = ''").select("id", F.col("n_words").cast("long").alias("n_words")).distinct()
-    found = sizes.join(hits, "id", "left").select(
+    found = sizes.join(hits, "id", "left").join(near, "id", "left").where("id is not null").select(
         F.col("id").alias("__id"),
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"),
     )
     share = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
-    return docs.join(found, docs[id_column] == found["__id"]).drop("__id").withColumn("contaminated", share)
+    joined = docs.join(found, docs[id_column] == found["__id"], "left").drop("__id")
+    return joined.withColumn("contaminated", F.coalesce(share, F.lit(False)))

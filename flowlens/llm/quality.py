@@ -175,7 +175,8 @@ def judge_quality(
     ``deviations`` standard deviations of a normal distribution would. The
     estimates rest on the texts that pass. Groups with fewer than
     ``least_group`` of them are judged together. A missing group value is a
-    group of its own; missing texts have no words and fail.
+    group of its own; missing texts have no words and fail. Rows without an id
+    are kept without being judged.
     """
     docs = without(docs, *RESULTS)
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
@@ -207,4 +208,5 @@ def judge_quality(
     verdict = rows.join(distance.distinct(), "id", "left").select(
         F.col("id").alias("__id"), *COUNTS[:5], "base_failed", "distance", F.coalesce(F.col("distance") <= limit, F.lit(False)).alias("kept")
     )
-    return docs.join(verdict, docs[id_column] == verdict["__id"]).drop("__id")
+    judged = docs.join(verdict, docs[id_column] == verdict["__id"], "left").drop("__id")
+    return judged.withColumn("kept", F.coalesce("kept", F.lit(True)))

@@ -17,7 +17,7 @@ from flowlens.llm.repeated_bytes import remove_repeated_bytes
 from flowlens.llm.set_join import join_sets
 from flowlens.llm.shards import shard_documents
 from flowlens.llm.whitening import whiten
-from flowlens.session import run_dir
+from flowlens.session import job_dir
 from flowlens.sources.tables import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -41,7 +41,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document occurs in benchmark items, and in which."""
+    """How much of each document occurs in benchmark items, in which, and how many it has reworded."""
     found = find_contamination(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), window=13)
     return found.select(
         "doc_id",
@@ -50,12 +50,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
+        F.size("near_items").cast("long").alias("n_near_items"),
     )
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in 24 shards of nearly equal bytes."""
-    placed = shard_documents(documents(spark, data_dir), 24, run_dir(spark, "slot_map"))
+    """All documents in 24 shards of nearly equal bytes, by the folder's stored slot map."""
+    placed = shard_documents(documents(spark, data_dir), 24, job_dir(spark, "slot_map", data_dir))
     return placed.select(
         F.col("id").alias("doc_id"),
         "size",

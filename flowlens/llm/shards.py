@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.layout import text_column as text_bytes
 from flowlens.session import checkpointed
+from flowlens.sources.parquet_store import is_stored
 
 SLOTS = 8192
 ROW_BYTES = 8
@@ -98,6 +99,14 @@ def load_map(spark: SparkSession, path: str, version: int | None = None) -> Data
     return table.where(F.col("version") == version).select("virtual_slot", "shard")
 
 
+def latest_map(spark: SparkSession, path: str) -> tuple[int, dict[int, int]]:
+    """The latest version's number and map, or 0 and no map if none is stored."""
+    if not is_stored(spark, path):
+        return 0, {}
+    version = spark.read.parquet(path).agg(F.max("version")).first()[0]
+    return version, dict(load_map(spark, path, version).collect())
+
+
 def place_documents(measured: DataFrame, placed: DataFrame) -> DataFrame:
     """Add each document's ``shard`` and its ``slot`` there, gapless from 0.
 
@@ -119,11 +128,23 @@ def place_documents(measured: DataFrame, placed: DataFrame) -> DataFrame:
 def shard_documents(
     docs: DataFrame, shards: int, map_path: str, id_column: str = "doc_id", text_column: str = "text", slots: int = SLOTS
 ) -> DataFrame:
-    """Deal documents to shards of nearly equal bytes and store the first map.
+    """Deal documents to shards of nearly equal bytes by the slot map at ``map_path``.
+
+    The first run stores version 1 of the map. Later runs edit the latest
+    version for the bytes and shards that they find, so few documents move, and
+    store the result as the next version if anything changed.
 
     Returns (id, size, text_crc32, virtual_slot, shard, slot). Rows that
     repeat an id share its virtual slot; a missing id has one as well.
     """
+    spark = docs.sparkSession
     measured = checkpointed(measure(docs, id_column, text_column, slots))
-    placed = assign_slots(slot_sizes(measured), shards, slots)
-    return place_documents(measured, store_map(docs.sparkSession, placed, map_path, 1))
+    sizes = slot_sizes(measured)
+    version, before = latest_map(spark, map_path)
+    if version and len(before) != slots:
+        raise ValueError(f"the map at {map_path} has {len(before)} slots, not {slots}")
+    placed = rebalance(before, sizes, shards) if version else assign_slots(sizes, shards, slots)
+    if placed != before:
+        version += 1
+        store_map(spark, placed, map_path, version)
+    return place_documents(measured, load_map(spark, map_path, version))

@@ -17,7 +17,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.llm.chat import repair_conversations
-from flowlens.llm.contamination import find_contamination, index_documents, item_terms, proximity_matches
+from flowlens.llm.contamination import (
+    find_contamination,
+    index_documents,
+    item_terms,
+    proximity_matches,
+    term_counts,
+)
 from flowlens.llm.language import identify_languages, train_language_models
 from flowlens.llm.licenses import find_licenses
 from flowlens.llm.near_duplicates import near_duplicates
@@ -25,7 +31,7 @@ from flowlens.llm.packing import pack_documents
 from flowlens.llm.passages import difference_cover, remove_repeats
 from flowlens.llm.quality import judge_quality
 from flowlens.llm.repeated_bytes import remove_repeated_bytes
-from flowlens.llm.shards import assign_slots, rebalance, shard_documents
+from flowlens.llm.shards import assign_slots, latest_map, rebalance, shard_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, kept string"
@@ -135,7 +141,8 @@ def test_contamination(spark, docs, texts):
     missing = texts.index(None)
     assert (got[missing]["n_words"], got[missing]["n_hit"], got[missing]["contaminated"]) == (0, 0, False)
     terms = item_terms(items, "item_id", "text")
-    near = proximity_matches(index_documents(docs, terms, "doc_id", "text"), terms, rare=3, within=25)
+    index = index_documents(docs, terms, "doc_id", "text")
+    near = proximity_matches(index, term_counts(index), terms, rare=3, within=25)
     assert (3, 1) in {(r["id"], r["item"]) for r in near.collect()}
 
 
@@ -143,10 +150,43 @@ def test_proximity_passes_over_words_that_no_document_has(spark):
     docs = spark.createDataFrame([(1, "red green blue"), (2, "red and more")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "blue green unseen red"), (2, "red unseen absent")], "item_id int, text string")
     terms = item_terms(items, "item_id", "text")
-    near = proximity_matches(index_documents(docs, terms, "doc_id", "text"), terms, rare=3, within=5)
+    index = index_documents(docs, terms, "doc_id", "text")
+    near = proximity_matches(index, term_counts(index), terms, rare=3, within=5)
     assert {(r["id"], r["item"]) for r in near.collect()} == {(1, 1)}
 
 
+def test_contamination_equals_brute_force(spark, docs, texts):
+    rng = random.Random(4)
+    items = [" ".join((texts[rng.randrange(90)] or "x").split()[at : at + rng.randint(1, 20)]) for at in range(40)]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    got = by_id(find_contamination(docs, table, window=6))
+    word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    phrases = []
+    for item in items:
+        words = word.findall(item.lower())
+        phrases.append({tuple(words[i : i + 6]) for i in range(max(1, len(words) - 5))} if words else set())
+    for i, text in enumerate(texts):
+        words = word.findall((text or "").lower())
+        hit, found = set(), set()
+        for number, wanted in enumerate(phrases):
+            for phrase in wanted:
+                for at in range(len(words) - len(phrase) + 1):
+                    if tuple(words[at : at + len(phrase)]) == phrase:
+                        hit.update(range(at, at + len(phrase)))
+                        found.add(str(number))
+        assert (got[i]["n_words"], got[i]["n_hit"], got[i]["items"]) == (len(words), len(hit), sorted(found))
+
+
+def test_rows_without_an_id_are_kept(spark):
+    rows = [(None, "red green blue", "en", "web"), (None, None, None, None), (1, "red green", "en", "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    items = spark.createDataFrame([(1, "red green")], "item_id int, text string")
+    found = sorted((r["doc_id"] or 0, r["contaminated"]) for r in find_contamination(docs, items).collect())
+    assert found == [(0, False), (0, False), (1, True)]
+    assert [r["kept"] for r in near_duplicates(docs).collect()] == [True] * 3
+    assert judge_quality(docs).count() == 3
+
+
 def test_packing(docs, texts):
     from flowlens.llm.tokens import tokenizer
 
@@ -198,6 +238,27 @@ def test_shards(docs, texts, tmp_path):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_stored_slot_map_is_edited_as_documents_arrive(spark, docs, tmp_path):
+    path = str(tmp_path / "map")
+
+    def place(rows, shards=4):
+        found = shard_documents(rows, shards, path, slots=256).collect()
+        loads = Counter()
+        for r in found:
+            loads[r["shard"]] += r["size"]
+        return {r["id"]: r["shard"] for r in found}, loads
+
+    before, _ = place(docs)
+    assert place(docs)[0] == before and latest_map(spark, path)[0] == 1
+    grown = docs.union(docs.withColumn("doc_id", F.col("doc_id") + 1000).where("doc_id % 3 = 0"))
+    after, loads = place(grown)
+    assert latest_map(spark, path)[0] == 2 and max(loads.values()) < 1.1 * min(loads.values())
+    assert sum(after[i] != shard for i, shard in before.items()) < len(before) / 4
+    assert set(place(grown, 5)[0].values()) == set(range(5))
+    with pytest.raises(ValueError):
+        shard_documents(docs, 4, path, slots=128)
+
+
 def test_rebalancing_moves_few_slots():
     sizes = {slot: 100 + slot % 7 for slot in range(500)}
     before = assign_slots(sizes, 4, 500)
