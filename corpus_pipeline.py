@@ -6,6 +6,10 @@ stored between, so a failure repeats one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +59,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents and return the packed pieces."""
+def stored_stages(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """Each stage's name and stored result, in order, begun with the input documents."""
     docs = read_table(spark, data_dir, "documents")
+    yield "input", docs
     out = run_dir(spark, "corpus_pipeline")
-    for number, (_, stage) in enumerate(STAGES):
+    for number, (name, stage) in enumerate(STAGES):
         path = f"{out}/{number}"
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+        yield name, docs
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the folder's documents and return the packed pieces."""
+    *_, (_, packed) = stored_stages(spark, data_dir)
+    return packed
+
+
+def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents, words and bytes per language and source, in the input and after each filtering stage.
+
+    Shows which languages and sources the filters remove. Missing texts have
+    no words and no bytes.
+    """
+    totals = []
+    for number, (name, docs) in enumerate(islice(stored_stages(spark, data_dir), len(STAGES))):
+        words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+        totals.append(
+            docs.groupBy(F.lit(number).alias("step"), F.lit(name).alias("stage"), "lang", "source").agg(
+                F.count("*").alias("n_documents"),
+                F.sum(words).cast("long").alias("n_words"),
+                F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).cast("long").alias("n_bytes"),
+            )
+        )
+    return reduce(DataFrame.union, totals)
