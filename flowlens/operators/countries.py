@@ -106,3 +106,11 @@ def map_corridors(
         .join(d, qcol(destination) == F.col("_d"), "left")
         .drop("_o", "_d")
     )
+
+
+def add_regions(records: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``origin_region`` and ``destination_region`` to records that hold country codes."""
+    for role in ("origin", "destination"):
+        regions = profiles.select(F.col("country_code").alias(role), F.col("region").alias(f"{role}_region"))
+        records = records.join(regions.dropDuplicates([role]), role, "left")
+    return records

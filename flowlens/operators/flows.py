@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import qcol
+from flowlens.sources.sql import sql_query
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "n", drop_null_keys: bool = False) -> DataFrame:
@@ -233,3 +234,23 @@ def yearly_forecast(counts: DataFrame, keys: Sequence[str], year: str = "year",
         F.round("slope", 3).alias("slope"),
         *(F.round(F.greatest(F.col(c), F.lit(0.0)), 3).alias(c) for c in ("forecast", "backtest")),
     )
+
+
+def label_cube(rows: DataFrame, view: str, columns: Sequence[str], label: str = "label") -> DataFrame:
+    """Count rows, and those with label 1, by every subset of ``columns``.
+
+    ``by`` names a row's subset; the other columns are NULL. The rows stay open to
+    further SQL as the temporary view ``view``. They are counted once by all
+    columns, and only those counts are summed up for the smaller subsets.
+    """
+    names = ", ".join(columns)
+    by = ", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in columns)
+    return sql_query(
+        rows,
+        view,
+        f"""
+        SELECT concat_ws(',', {by}) AS by, {names}, sum(n) AS n, sum(n_label) AS n_label
+        FROM (SELECT {names}, count(*) AS n, count_if({label} = 1) AS n_label FROM {view} GROUP BY {names})
+        GROUP BY CUBE({names})
+        """,
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.labels import success_label
 from flowlens.operators import countries as C
-from flowlens.operators.flows import yearly_forecast
+from flowlens.operators.flows import label_cube, yearly_forecast
 from flowlens.plans.standardize_job import standardized_records_job as standardize
 from flowlens.queries.common import CLEAN_SQL, LABEL_SQL, clean_records, raw_records
 from flowlens.session import checkpointed, job_dir
@@ -160,3 +160,29 @@ SELECT DISTINCT id, o.country_code AS origin, d.country_code AS destination, yea
 FROM migration_records r LEFT JOIN lookup o ON o.norm = {_norm_sql("r.origin")}
                          LEFT JOIN lookup d ON d.norm = {_norm_sql("r.destination")}
 """
+
+
+CUBE_COLUMNS = ("origin_region", "destination_region", "year", "reason")
+
+
+def flow_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records between regions by year and reason, with all subtotals; the input stays the view ``flow_records``."""
+    profiles = read_country_profiles(spark, data_dir)
+    records, _ = standardize(record_view(raw_records(spark, data_dir)), profiles, job_dir(spark, "flow_cube", data_dir))
+    labelled = records.withColumn("label", success_label(records))
+    return label_cube(C.add_regions(labelled, profiles), "flow_records", CUBE_COLUMNS)
+
+
+_BY_SQL = ", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in CUBE_COLUMNS)
+
+FLOW_CUBE_SQL = f"""
+WITH s AS ({STANDARDIZED_RECORDS_JOB_SQL}),
+     r AS (SELECT o.region AS origin_region, d.region AS destination_region, year, reason,
+                  CASE WHEN gdp_destination > 2 * gdp_origin AND unemployment_destination < unemployment_origin
+                       THEN 1 ELSE 0 END AS label
+           FROM s LEFT JOIN (SELECT DISTINCT country_code, region FROM country_profiles) o ON o.country_code = s.origin
+                  LEFT JOIN (SELECT DISTINCT country_code, region FROM country_profiles) d ON d.country_code = s.destination)
+SELECT concat_ws(',', {_BY_SQL}) AS by, {", ".join(CUBE_COLUMNS)},
+       count(*) AS n, CAST(sum(label) AS BIGINT) AS n_label
+FROM r GROUP BY CUBE({", ".join(CUBE_COLUMNS)})
+"""
