@@ -29,7 +29,7 @@ from flowlens.llm.components import components
 from flowlens.llm.layout import part_count, small, without
 from flowlens.llm.near_duplicates import shingle_sets
 from flowlens.llm.passages import PART, messages
-from flowlens.llm.words import Texts, member, mix, repeated, seeds
+from flowlens.llm.words import member, mix, repeated, seeds
 from flowlens.session import checkpointed
 
 RESULTS = ("n_shingles", "component_id")
