@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.labels import success_label
 from flowlens.operators import countries as C
 from flowlens.operators.flows import label_cube, yearly_forecast
+from flowlens.plans import country_panel as P
 from flowlens.plans.standardize_job import standardized_records_job as standardize
 from flowlens.queries.common import CLEAN_SQL, LABEL_SQL, clean_records, raw_records
 from flowlens.session import checkpointed, job_dir
@@ -186,3 +187,51 @@ SELECT concat_ws(',', {_BY_SQL}) AS by, {", ".join(CUBE_COLUMNS)},
        count(*) AS n, CAST(sum(label) AS BIGINT) AS n_label
 FROM r GROUP BY CUBE({", ".join(CUBE_COLUMNS)})
 """
+
+
+def _standardized(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    records, _ = standardize(record_view(raw_records(spark, data_dir)), read_country_profiles(spark, data_dir), f"{out}/standardized")
+    return records
+
+
+def country_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows, typical indicators and net migration rate of each country and year."""
+    return P.country_year_panel(_standardized(spark, data_dir, job_dir(spark, "country_year_panel", data_dir)))
+
+
+_ROLES_SQL = " UNION ALL ".join(
+    f"SELECT {role} AS country_code, year, {o} AS o, {1 - o} AS i, "
+    + ", ".join(f"{c}_{role} AS {c}" for c in P.INDICATORS)
+    + f" FROM s WHERE {role} IS NOT NULL AND year IS NOT NULL"
+    for role, o in (("origin", 1), ("destination", 0))
+)
+_PANEL_SQL = f"""
+s AS ({STANDARDIZED_RECORDS_JOB_SQL}),
+p AS (SELECT country_code, year, CAST(sum(o) AS BIGINT) AS outbound, CAST(sum(i) AS BIGINT) AS inbound,
+             {", ".join(f"quantile_disc({c}, 0.5) AS {c}" for c in P.INDICATORS)}
+      FROM ({_ROLES_SQL}) GROUP BY ALL)
+"""
+
+COUNTRY_YEAR_PANEL_SQL = f"""
+WITH {_PANEL_SQL}
+SELECT country_code, year, outbound, inbound, inbound - outbound AS net, gdp, unemployment, education, population,
+       CASE WHEN population > 0 THEN 1e6 * (inbound - outbound) / population END AS net_per_million
+FROM p
+"""
+
+
+def impute_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized records with missing indicators filled from the same country and year."""
+    out = job_dir(spark, "impute_records_job", data_dir)
+    return P.impute_records_job(_standardized(spark, data_dir, out), out)[0]
+
+
+_FILLED = [(f"{c}_{role}", f"{role[0]}.{c}") for c in P.INDICATORS for role in P.ROLES]
+
+IMPUTE_RECORDS_JOB_SQL = f"""
+WITH {_PANEL_SQL}
+SELECT s.* REPLACE ({", ".join(f"coalesce(s.{c}, {m}) AS {c}" for c, m in _FILLED)}),
+       {" + ".join(f"CAST(s.{c} IS NULL AND {m} IS NOT NULL AS INT)" for c, m in _FILLED)} AS n_filled
+FROM s LEFT JOIN p o ON o.country_code = s.origin AND o.year = s.year
+       LEFT JOIN p d ON d.country_code = s.destination AND d.year = s.year
+"""

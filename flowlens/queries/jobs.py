@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.plans import current_records as CR
+from flowlens.plans.incremental_load_job import incremental_load_job as load_months
+from flowlens.plans.nowcast_job import nowcast_job as nowcast
 from flowlens.plans.profile_job import profile_job as profile
 from flowlens.plans.quality_job import quality_job as quality
 from flowlens.plans.report_job import migration_report_job as report
@@ -74,3 +76,43 @@ SELECT {RECORD_LIST}, source_file, ingested_at FROM (
 def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every record id with the period in which it was current."""
     return CR.record_history(raw_records(spark, data_dir))
+
+
+def incremental_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load new deliveries into the current records; what each month's load changed."""
+    return load_months(raw_records(spark, data_dir), job_dir(spark, "incremental_load_job", data_dir))[0]
+
+
+INCREMENTAL_LOAD_JOB_SQL = f"""
+WITH m AS (SELECT *, CAST(date_trunc('month', ingested_at) AS DATE) AS load_month FROM migration_records),
+     v AS (SELECT id, load_month, count(*) OVER w AS n, row({RECORD_LIST}) AS record,
+                  row_number() OVER (w ORDER BY ingested_at DESC, source_file DESC) AS place
+           FROM m WINDOW w AS (PARTITION BY id, load_month)),
+     c AS (SELECT load_month, (SELECT count(*) FROM m WHERE m.load_month = v.load_month) AS n_rows, record,
+                  row_number() OVER w = 1 AS is_new, lag(record) OVER w AS previous
+           FROM v WHERE place = 1 WINDOW w AS (PARTITION BY id ORDER BY load_month))
+SELECT load_month, any_value(n_rows) AS n_rows, count(*) FILTER (is_new) AS n_new,
+       count(*) FILTER (NOT is_new AND record IS DISTINCT FROM previous) AS n_changed,
+       count(*) FILTER (NOT is_new AND record IS NOT DISTINCT FROM previous) AS n_unchanged,
+       CAST(sum(count(*) FILTER (is_new)) OVER (ORDER BY load_month) AS BIGINT) AS n_current
+FROM c GROUP BY load_month
+"""
+
+
+def nowcast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each recent year will have once late deliveries are in."""
+    return nowcast(raw_records(spark, data_dir), job_dir(spark, "nowcast_job", data_dir))
+
+
+NOWCAST_JOB_SQL = f"""
+WITH a AS (SELECT year, year(min(ingested_at)) - year AS lag FROM migration_records GROUP BY {RECORD_LIST}),
+     r AS (SELECT * FROM a WHERE lag BETWEEN 0 AND 9),
+     l AS (SELECT max(year + lag) AS latest FROM r),
+     c AS (SELECT y.year, k, (SELECT count(*) FROM r WHERE r.year = y.year AND lag <= k) AS n
+           FROM (SELECT DISTINCT year FROM r) y, range(10) AS t(k)),
+     f AS (SELECT a.k, coalesce(sum(b.n) / nullif(sum(a.n), 0), 1) AS growth
+           FROM c a JOIN c b ON b.year = a.year AND b.k = a.k + 1, l WHERE a.year <= latest - a.k - 1 GROUP BY a.k),
+     e AS (SELECT year, n, n * coalesce((SELECT product(growth) FROM f WHERE f.k >= latest - year), 1) AS estimate
+           FROM c, l WHERE k = 9)
+SELECT year, n, estimate, 100 * n / estimate AS pct_complete FROM e
+"""

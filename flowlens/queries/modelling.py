@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from flowlens.operators import metrics as M
 from flowlens.operators import model as ML
 from flowlens.operators.drift import feature_drift
+from flowlens.operators.leakage import label_leakage
 from flowlens.operators.split import shuffle_index as hash_shuffle_index
 from flowlens.operators.split import split_sizes as compute_split_sizes
 from flowlens.plans import training_job as TJ
 from flowlens.plans.model_selection_job import model_selection_job as select_model
+from flowlens.plans.monitoring_job import model_monitoring_job as monitor
 from flowlens.queries.common import CLEAN_SQL, LABEL_SQL, clean_records, labelled_records, stored_clean_records
-from flowlens.schema import CATEGORY_COLUMN, FEATURE_COLUMNS, RECORD_COLUMNS
+from flowlens.schema import CATEGORY_COLUMN, FEATURE_COLUMNS, RECORD_COLUMNS, RECORD_SCHEMA
 from flowlens.session import checkpointed, job_dir, scratch_dir
 from flowlens.sources.parquet_store import write_parquet
 from flowlens.sources.tables import read_requests
@@ -258,3 +260,38 @@ SELECT '{c}' AS feature, * FROM (
 
 
 SCORING_DRIFT_SQL = f"WITH clean AS ({CLEAN_SQL})" + " UNION ALL ".join(map(_drift_sql, [*FEATURE_COLUMNS, CATEGORY_COLUMN]))
+
+
+def model_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how well the stored model's scores match the requests' own labels."""
+    out = job_dir(spark, "model_monitoring_job", data_dir)
+    return monitor(read_requests(spark, data_dir), stored_model(spark, data_dir), out)
+
+
+_NUMBERS = tuple(f.name for f in RECORD_SCHEMA.fields if f.name != "id" and f.dataType.typeName() != "string")
+_DIFFERENCES = {f"{c}_difference": (f"{c}_destination", f"{c}_origin") for c in ("gdp", "unemployment")}
+
+
+def label_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature alone separates the success label."""
+    labelled = checkpointed(labelled_records(spark, data_dir))
+    return label_leakage(labelled, _NUMBERS, [CATEGORY_COLUMN], _DIFFERENCES)
+
+
+def _leakage_sql(feature: str, value: str) -> str:
+    return f"""
+SELECT '{feature}' AS feature, CAST(coalesce(sum(p + q), 0) AS BIGINT) AS n, CAST(coalesce(sum(p), 0) AS BIGINT) AS n_label,
+       sum(p * (below + q / 2)) / nullif(sum(p) * sum(q), 0) AS auc, coalesce(auc IN (0, 1), false) AS leaks
+FROM (SELECT *, sum(q) OVER (ORDER BY v) - q AS below
+      FROM (SELECT v, count(*) FILTER (label = 1) AS p, count(*) FILTER (label = 0) AS q
+            FROM (SELECT label, {value} AS v FROM labelled) WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY v))"""
+
+
+_LEAKAGE_VALUES = (
+    {c: c for c in _NUMBERS}
+    | {CATEGORY_COLUMN: f"CASE WHEN {CATEGORY_COLUMN} IS NOT NULL THEN avg(label) OVER (PARTITION BY {CATEGORY_COLUMN}) END"}
+    | {name: f"{a} - {b}" for name, (a, b) in _DIFFERENCES.items()}
+)
+LABEL_LEAKAGE_REPORT_SQL = f"WITH labelled AS (SELECT *, {LABEL_SQL} AS label FROM ({CLEAN_SQL}))" + " UNION ALL ".join(
+    _leakage_sql(feature, value) for feature, value in _LEAKAGE_VALUES.items()
+)
