@@ -40,6 +40,19 @@ LICENSE_TEXTS = {
         Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
         option) any later version.""",
     ],
+    "AGPL-3.0": [
+        "AGPL-3.0",
+        "AGPLv3",
+        "AGPL v3",
+        "GNU Affero General Public License",
+    ],
+    "LGPL": [
+        "LGPL-2.1",
+        "LGPL-3.0",
+        "LGPLv2.1",
+        "LGPLv3",
+        "GNU Lesser General Public License",
+    ],
     "BSD": [
         "BSD License",
         "BSD 2-Clause",
@@ -58,6 +71,10 @@ LICENSE_TEXTS = {
         "Mozilla Public License 2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.""",
     ],
+    "CC0-1.0": [
+        "CC0 1.0",
+        "Creative Commons Zero",
+    ],
     "CC-BY-4.0": [
         "CC BY 4.0",
         "Licensed under CC BY 4.0.",

@@ -330,6 +330,43 @@ def test_short_license_notices(spark):
     assert {(r[0], r[1]) for r in find_licenses(rows, texts=own).collect()} == {(5, "own"), (5, "other")}
 
 
+def test_related_licenses_are_told_apart(spark):
+    texts = [
+        "under the GNU Affero General Public License.", "the GNU Lesser General Public License, or", "LGPL-2.1 only",
+        "Dedicated under CC0 1.0.", "SPDX: AGPL-3.0", "SPDX: GPL-3.0", "the general public", "CC0 2.0",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]) for r in find_licenses(rows).collect()}
+    assert found == {(0, "AGPL-3.0"), (1, "LGPL"), (2, "LGPL"), (3, "CC0-1.0"), (4, "AGPL-3.0"), (5, "GPL-3.0")}
+
+
+def test_licenses_equal_a_search_of_every_window(spark):
+    from flowlens.llm.license_texts import LICENSE_TEXTS
+
+    rng = random.Random(6)
+    word = re.compile(r"(?:[^\W_]|[^\x00-\x7F])+")
+    notices = [(name, word.findall(text.lower())) for name, wording in LICENSE_TEXTS.items() for text in wording]
+    texts: list[str | None] = [None, ""]
+    for i in range(120):
+        # Made-up texts that hold a notice with some of its words changed.
+        notice = list(rng.choice(notices)[1])
+        for _ in range(rng.randrange(3)):
+            notice[rng.randrange(len(notice))] = "changed"
+        around = [f"w{rng.randrange(500)}" for _ in range(60)]
+        texts.append(" ".join([*around[: i % 60], *notice, *around[i % 60 :]]))
+    want = set()
+    for i, text in enumerate(texts):
+        words = word.findall((text or "").lower())
+        for name, notice in notices:
+            width = min(5, len(notice))
+            wanted = {tuple(notice[k : k + width]) for k in range(len(notice) - width + 1)} if width == 5 else {tuple(notice)}
+            there = {tuple(words[k : k + width]) for k in range(len(words) - width + 1)}
+            if len(wanted & there) >= 0.8 * len(wanted):
+                want.add((i, name))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r["doc_id"], r["license"]) for r in find_licenses(rows).collect()} == want
+
+
 def test_conversations(spark):
     # Made-up chat turns with roles out of order, missing or unknown.
     turns = [
