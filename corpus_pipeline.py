@@ -1,7 +1,8 @@
 """Turn raw documents into packed training sequences.
 
 Each stage takes all documents that the stage before it kept. Stages are
-stored between, so a failure repeats one stage at most.
+stored between, so a lost executor repeats one stage at most. A new run
+starts from the documents.
 """
 
 from __future__ import annotations
