@@ -91,6 +91,25 @@ def test_best_model_has_the_greatest_mean_of_known_scores():
     assert selection.best_model([("a", None), ("b", None)]) == "a"
 
 
+def test_trees_take_the_category_as_one_feature(spark):
+    rows = spark.range(200).selectExpr("double(id) as x", "concat('kind ', id % 70) as kind", "int(id % 70 < 30) as label")
+    bins = selection.category_bins(rows, "kind", 160)
+    assert bins == 71 and selection.category_bins(rows, None, 160) is None
+    for make in (selection.forest, selection.boosted_trees):
+        model = selection.ML.fit(rows, make(["x"], "kind", 1, bins))
+        assert model.stages[-1].numFeatures == 2
+    assert selection.M.evaluation_row(selection.ML.predict(model, rows))["auc"] == 1.0
+    none = rows.withColumn("kind", F.lit(None).cast("string"))
+    assert selection.category_bins(none, "kind", 4) == 1
+    selection.ML.fit(none, selection.forest(["x"], "kind", 1, 1))
+
+
+def test_trees_accept_fewer_rows_than_categories(spark):
+    rows = spark.range(4).selectExpr("double(id) as x", "concat('kind ', id) as kind", "int(id % 2) as label")
+    assert selection.category_bins(rows, "kind", 4) is None
+    assert selection.ML.fit(rows, selection.forest(["x"], "kind", 1, None)).stages[-1].numFeatures == 5
+
+
 def test_model_selection_keeps_the_best_model(spark, monkeypatch):
     from pyspark.ml import PipelineModel
 
