@@ -16,7 +16,9 @@ from flowlens.operators import model as ML
 from flowlens.plans.profile_job import profile_job
 from flowlens.plans.scoring_job import score_requests_job
 from flowlens.plans.training_job import training_job
+from flowlens.queries import modelling
 from flowlens.schema import FEATURE_COLUMNS, RECORD_SCHEMA
+from tests.conftest import data_dir
 
 
 def features(rows, stages) -> list[list[float]]:
@@ -51,6 +53,12 @@ def test_scaled_slots_equal_those_of_sketched_quartiles(small):
     assert found[0][1:] == [1, 0, 0] and found[4][1:] == [0, 1, 0] and found[7][1:] == [0, 0, 0]
 
 
+@pytest.mark.parametrize("query", [modelling.feature_vectors])
+def test_features_come_from_records_deduplicated_once(spark, query):
+    plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "lambda" not in plan
+
+
 @pytest.fixture(scope="module")
 def records(spark):
     """Made-up records; the label depends on some features by chance."""
