@@ -53,7 +53,7 @@ def test_scaled_slots_equal_those_of_sketched_quartiles(small):
     assert found[0][1:] == [1, 0, 0] and found[4][1:] == [0, 1, 0] and found[7][1:] == [0, 0, 0]
 
 
-@pytest.mark.parametrize("query", [modelling.feature_vectors])
+@pytest.mark.parametrize("query", [modelling.feature_vectors, modelling.robust_scaled_features])
 def test_features_come_from_records_deduplicated_once(spark, query):
     plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan and "lambda" not in plan
