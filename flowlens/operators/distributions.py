@@ -75,6 +75,13 @@ def group_medians(df: DataFrame, groups: Sequence[str], columns: Sequence[str])
     )
 
 
+def label_counts(rows: DataFrame, keys: Sequence[str], label: str = "label") -> DataFrame:
+    """Per combination of ``keys`` its rows with label 1, ``ones``, and with label 0, ``zeros``."""
+    return rows.groupBy(*map(qcol, keys)).agg(
+        F.count_if(qcol(label) == 1).alias("ones"), F.count_if(qcol(label) == 0).alias("zeros")
+    )
+
+
 def roc_areas(values: DataFrame, groups: Sequence[str], label: str = "label") -> DataFrame:
     """Per group the rows ``n``, those with label 1 ``n_label``, and the exact ROC area ``auc``.
 
@@ -83,11 +90,12 @@ def roc_areas(values: DataFrame, groups: Sequence[str], label: str = "label") ->
     group lacks one of the labels. ``values`` holds each row's value as
     ``whole`` and ``number`` (see :func:`value_columns`); rows without one are left out.
     """
-    counted = (
-        values.where("whole is not null or number is not null")
-        .groupBy(*groups, *VALUE)
-        .agg(F.count_if(qcol(label) == 1).alias("ones"), F.count_if(qcol(label) == 0).alias("zeros"))
-    )
+    present = values.where("whole is not null or number is not null")
+    return counted_roc_areas(label_counts(present, [*groups, *VALUE], label), groups)
+
+
+def counted_roc_areas(counted: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Like :func:`roc_areas`, from one row per group and value with its ``ones`` and ``zeros``."""
     ranked = running_totals(counted, groups, VALUE, ["zeros"])
     # Twice the pairs won, so that halves stay whole; pairs may exceed 64 bits.
     big = T.DecimalType(19, 0)

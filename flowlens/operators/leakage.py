@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import is_floating, nan_to_null, qcol
-from flowlens.operators.distributions import roc_areas, value_columns
+from flowlens.operators.distributions import VALUE, counted_roc_areas, label_counts, value_columns
 
 
 def label_leakage(
@@ -42,14 +42,21 @@ def label_leakage(
         values.append(
             F.struct(F.lit(name).alias("feature"), both[0].cast("decimal(20,0)").alias("whole"), both[1].cast("double").alias("number"))
         )
-    # Counted per distinct value first, so categories join their rates as a small table.
     long = df.select(F.inline(F.array(*values)), qcol(label).alias("label"))
+    counted = label_counts(long.where("whole is not null or number is not null"), ["feature", *VALUE])
     for c in categories:
-        rates = df.where(qcol(c).isNotNull()).groupBy(qcol(c)).agg(F.avg(qcol(label)).alias("_rate"))
-        shared = df.select(qcol(c), qcol(label).alias("label")).join(rates, c)
-        long = long.union(shared.select(F.lit(c), F.lit(None).cast("decimal(20,0)"), "_rate", "label"))
+        # Rows are counted before they meet their rate, so a frequent category is never in one task.
+        rated = label_counts(df.where(qcol(c).isNotNull()), [c], label).select(
+            F.lit(c).alias("feature"),
+            F.lit(None).cast("decimal(20,0)").alias("whole"),
+            F.try_divide(F.col("ones"), F.col("ones") + F.col("zeros")).alias("number"),
+            "ones",
+            "zeros",
+        )
+        same_rate = rated.groupBy("feature", *VALUE).agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
+        counted = counted.unionByName(same_rate)
     names = df.sparkSession.createDataFrame([(c,) for c in features], "feature string")
-    areas = names.join(roc_areas(long, ["feature"]), "feature", "left")
+    areas = names.join(counted_roc_areas(counted, ["feature"]), "feature", "left")
     return areas.select(
         "feature",
         F.coalesce("n", F.lit(0)).alias("n"),

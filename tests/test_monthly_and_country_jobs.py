@@ -149,6 +149,22 @@ def test_leaking_features(spark):
     assert {tuple(r)[1:] for r in label_leakage(df.limit(0), ["up"], ["kind"]).collect()} == {(0, 0, None, False)}
 
 
+def test_leakage_counts_rows_before_they_meet_their_rate(spark, monkeypatch):
+    from flowlens.operators import distributions
+
+    plans = []
+    stored = distributions.checkpointed
+    monkeypatch.setattr(
+        distributions, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or stored(df)
+    )
+    # Kinds a and b have the same rate, so their rows count as ties.
+    rows = [("a", 1), ("a", 0), ("b", 1), ("b", 0), ("c", 1), (None, 0)]
+    found = label_leakage(spark.createDataFrame([(1, *r) for r in rows], "x long, kind string, label int"), ["x"], ["kind"])
+    got = {r["feature"]: tuple(r)[1:] for r in found.collect()}
+    assert got == {"x": (6, 3, 0.5, False), "kind": (5, 3, pytest.approx(4 / 6), False)}
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_missing_indicators_come_from_the_same_country_and_year(spark, tmp_path):
     rows = [
         (1, "AAA", "BBB", 2000, None, 10, None, 1.0, None, None, None, 0, 9),
