@@ -13,12 +13,14 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowlens.llm.contamination import find_contamination
 from flowlens.llm.language import identify_languages, train_language_models
 from flowlens.llm.near_duplicates import near_duplicates
 from flowlens.llm.packing import pack_documents
 from flowlens.llm.passages import remove_repeats
+from flowlens.llm.words import measure_texts
 from flowlens.session import run_dir
 from flowlens.sources.tables import read_table
 
@@ -86,12 +88,11 @@ def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     totals = []
     for number, (name, docs) in enumerate(islice(stored_stages(spark, data_dir), len(STAGES))):
-        words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+        docs = docs.select("lang", "source", "text")
+        schema = T.StructType([*docs.schema.fields[:2], *(T.StructField(n, T.LongType()) for n in ("n_words", "n_bytes"))])
         totals.append(
-            docs.groupBy(F.lit(number).alias("step"), F.lit(name).alias("stage"), "lang", "source").agg(
-                F.count("*").alias("n_documents"),
-                F.sum(words).cast("long").alias("n_words"),
-                F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).cast("long").alias("n_bytes"),
-            )
+            docs.mapInArrow(measure_texts, schema)
+            .groupBy(F.lit(number).alias("step"), F.lit(name).alias("stage"), "lang", "source")
+            .agg(F.count("*").alias("n_documents"), F.sum("n_words").alias("n_words"), F.sum("n_bytes").alias("n_bytes"))
         )
     return reduce(DataFrame.union, totals)

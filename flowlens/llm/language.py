@@ -84,7 +84,22 @@ class LanguageModels(NamedTuple):
     limit: np.ndarray
 
     def surprise(self, grams: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Mean negative log probability per text and language."""
+        """Mean negative log probability per text and language.
+
+        Texts repeat most of their grams, so each different one is looked up once.
+        """
+        different = pa.array(grams).dictionary_encode()
+        at = different.indices.to_numpy()
+        chance = self.log_chance(different.dictionary.to_numpy())
+        means = np.empty((len(first) - 1, len(self.languages)))
+        for language in range(len(self.languages)):
+            sums = np.zeros(len(grams) + 1)
+            np.cumsum(chance[:, language][at], dtype=np.float64, out=sums[1:])
+            means[:, language] = -(sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1)
+        return means
+
+    def log_chance(self, grams: np.ndarray) -> np.ndarray:
+        """The log probability of each gram's last letter in every language."""
         total = np.full((len(grams), len(self.languages)), 0, np.float32)
         open_ = np.arange(len(grams))
         for order in range(ORDER, 0, -1):
@@ -96,8 +111,7 @@ class LanguageModels(NamedTuple):
             known, at = search(level.contexts, mix(gram >> np.uint64(16)))
             total[open_[known]] += level.left[at[known]]
         total[open_] -= np.float32(np.log(65536))
-        sums = np.concatenate([np.zeros((1, total.shape[1])), np.cumsum(total, axis=0, dtype=np.float64)])
-        return -(sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1)[:, None]
+        return total
 
 
 def search(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

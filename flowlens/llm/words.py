@@ -138,6 +138,16 @@ def split_words(texts: Texts, separators: np.ndarray = WHITE_SPACE) -> Words:
     return Words(start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets))
 
 
+def measure_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the texts, the last column, by their numbers of words and bytes."""
+    for batch in batches:
+        for part in slices(batch, batch.num_columns - 1):
+            *kept, column = part.columns
+            texts = Texts.of(column)
+            measures = [pa.array(np.diff(ends)) for ends in (split_words(texts).first, texts.offsets)]
+            yield pa.RecordBatch.from_arrays([*kept, *measures], [*part.schema.names[:-1], "n_words", "n_bytes"])
+
+
 def window_hashes(values: np.ndarray, width: int, stream: int = 3) -> np.ndarray:
     """The hash of every ``width`` consecutive values or bytes, by first value."""
     out = np.empty(max(0, len(values) - width + 1), np.uint64)

@@ -13,9 +13,11 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.llm import language
 from flowlens.llm.chat import repair_conversations
 from flowlens.llm.contamination import (
     find_contamination,
@@ -287,6 +289,18 @@ def test_languages(spark):
     assert identify_languages(labelled, None).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_each_different_gram_is_looked_up_once(monkeypatch):
+    grams, first, _ = language.letter_grams(["one two " * 500, "two one", None])
+    own, counts = np.unique(grams[first[1] : first[2]], return_counts=True)
+    models = language.LanguageModels(["en"], language.build_levels(np.zeros(len(own), int), own, counts, 1), None, None)
+    alone = [models.surprise(*language.letter_grams([t])[:2])[0, 0] for t in ("one two " * 500, "two one")]
+    looked_up = []
+    search = language.search
+    monkeypatch.setattr(language, "search", lambda ordered, values: looked_up.append(len(values)) or search(ordered, values))
+    assert models.surprise(grams, first)[:, 0] == pytest.approx([*alone, models.surprise(*language.letter_grams([None])[:2])[0, 0]])
+    assert max(looked_up) < 30
+
+
 def test_quality(docs, texts):
     got = by_id(judge_quality(docs))
     for i, text in enumerate(texts):
