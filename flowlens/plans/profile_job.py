@@ -1,7 +1,7 @@
 """The profiling job: every profile table of the clean table, stored.
 
-The clean table is checkpointed once so the dozen statistics below reuse
-one deduplication; each statistic is a single aggregation over it.
+Each statistic is a single aggregation over the clean table. A dozen of them
+read it, so it should be a stored table and not a plan that runs each time.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from flowlens.functions.columns import numeric_columns
 from flowlens.operators import flows as FL
 from flowlens.operators import profile as P
 from flowlens.schema import RECORD_SCHEMA
-from flowlens.session import checkpointed
 from flowlens.sources.parquet_store import write_parquet
 
 # Correlations leave out the identifier and the year.
@@ -24,7 +23,6 @@ def profile_job(clean: DataFrame, out: str, preview_rows: int = 5) -> DataFrame:
     correlations, destination-GDP box and histogram, GDP scatter grid and a
     preview under ``out``; return the per-column moments table (also
     stored)."""
-    clean = checkpointed(clean)
     numeric = numeric_columns(clean)
     tables = {
         "table_shape": P.table_shape(clean),

@@ -15,7 +15,7 @@ from flowlens.plans.scoring_job import score_requests_job as score
 from flowlens.queries.modelling import stored_model
 from flowlens.queries.common import RECORD_LIST, clean_records, raw_records
 from flowlens.schema import RECORD_SCHEMA
-from flowlens.session import job_dir
+from flowlens.session import checkpointed, job_dir
 from flowlens.sources.parquet_store import write_parquet
 from flowlens.sources.quarantine import read_quarantine, write_quarantine
 from flowlens.sources.tables import read_requests, record_view
@@ -46,7 +46,7 @@ def quarantine_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the clean table; returns per-column moments and ranges."""
-    return profile(clean_records(spark, data_dir), job_dir(spark, "profile_job", data_dir))
+    return profile(checkpointed(clean_records(spark, data_dir)), job_dir(spark, "profile_job", data_dir))
 
 
 def migration_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

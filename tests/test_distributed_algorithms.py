@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flowlens.operators import quantiles as QT
 from flowlens.operators import ranking as R
 from flowlens.operators.quantiles import exact_quantiles
+from flowlens.operators.split import exact_split
 from flowlens.sources.csv_lines import MISSING_TOKENS, parse_lines, rejected_lines, typed_records
 
 
@@ -38,6 +39,17 @@ def test_hash_index_is_the_same_with_many_buckets(spark, monkeypatch):
     assert single == bucketed
 
 
+def test_first_by_hash_sorts_only_the_last_bucket(spark, monkeypatch):
+    monkeypatch.setattr(R, "ROWS_PER_BUCKET", 50)
+    df = spark.range(0, 3000, 1, 5).select(F.col("id").alias("k"), (F.col("id") % 17).alias("v"), F.spark_partition_id().alias("part"))
+    index = {r["k"]: r["row_index"] for r in R.hash_index(df, ["k", "v"], 42).collect()}
+    for first in (0, 1, 1777, 2999, 3000):
+        rows = R.first_by_hash(df, ["k", "v"], first, 42).collect()
+        assert {r["k"]: r["is_first"] for r in rows} == {k: i <= first for k, i in index.items()}
+    tagged, _ = exact_split(df, ["k", "v"], 0.7, 42)
+    assert tagged.where(F.spark_partition_id() == F.col("part")).count() > 2800
+
+
 def test_ordered_index_matches_a_sort(spark):
     rows = [(i % 7, f"s{i % 11}", i) for i in range(500)]
     df = spark.createDataFrame(rows, "a int, b string, c int").repartition(6)
